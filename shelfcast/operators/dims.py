@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+def is_small(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``frame`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return frame.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(frame)`` if it has at most ``max_rows`` rows, else ``frame`` unchanged."""
-    rows = frame.limit(max_rows + 1).count()
-    return F.broadcast(frame) if rows <= max_rows else frame
+    return F.broadcast(frame) if is_small(frame, max_rows) else frame
 
 
 def lookup_join(

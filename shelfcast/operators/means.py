@@ -145,7 +145,7 @@ def fallback_forecast(
         name = f"_mean_{i}"
         side = m.select(*level, F.col("mean_sales").alias(name))
         if not level:
-            frame = frame.crossJoin(F.broadcast(side))
+            frame = frame.join(F.broadcast(side), F.lit(True), "left")
         elif set(level) <= BOUNDED_KEYS:
             frame = frame.join(F.broadcast(side), list(level), "left")
         else:
