@@ -62,7 +62,7 @@ def with_weekday(frame: DataFrame, date: str = "date") -> DataFrame:
     return frame.withColumn("weekday", weekday(date))
 
 
-def _finest_keys(levels: Sequence[Level]) -> list[str]:
+def finest_keys(levels: Sequence[Level]) -> list[str]:
     keys: list[str] = []
     for level in levels:
         for k in level:
@@ -78,12 +78,25 @@ def fit_level_sums(train: DataFrame, levels: Sequence[Level], target: str = "sal
     is a re-aggregation of it.  Keys with a null component form no group,
     and keys without any non-null target have no row.
     """
-    finest = _finest_keys(levels)
+    return levels_from_fine(fine_sums(train, levels, target), levels)
+
+
+def fine_sums(train: DataFrame, levels: Sequence[Level], target: str = "sales") -> DataFrame:
+    """Sum and non-null count of ``target`` at the finest key covering all ``levels``.
+
+    Works on batch and streaming frames alike; null key values form their
+    own group here and are dropped level by level later.
+    """
+    finest = finest_keys(levels)
     base = with_weekday(train) if "weekday" in finest else train
-    fine = base.groupBy(*finest).agg(
+    return base.groupBy(*finest).agg(
         F.sum(target).alias("sum_sales"),
         F.count(target).alias("rows"),
     )
+
+
+def levels_from_fine(fine: DataFrame, levels: Sequence[Level]) -> list[DataFrame]:
+    """Re-aggregate finest-key sums and counts into each level's table."""
     out = []
     for level in levels:
         keyed = fine
@@ -97,14 +110,19 @@ def fit_level_sums(train: DataFrame, levels: Sequence[Level], target: str = "sal
     return out
 
 
-def fit_level_means(train: DataFrame, levels: Sequence[Level], target: str = "sales") -> list[DataFrame]:
-    """Per level: key columns, ``mean_sales`` and ``rows``."""
+def means_from_sums(sums: Sequence[DataFrame], levels: Sequence[Level]) -> list[DataFrame]:
+    """Per level: key columns, ``mean_sales`` = sum / count and ``rows``."""
     return [
         s.select(*level, (F.col("sum_sales") / F.col("rows")).alias("mean_sales"), "rows")
-        for level, s in zip(levels, fit_level_sums(train, levels, target))
+        for level, s in zip(levels, sums)
     ]
 
 
+def fit_level_means(train: DataFrame, levels: Sequence[Level], target: str = "sales") -> list[DataFrame]:
+    """Per level: key columns, ``mean_sales`` and ``rows``."""
+    return means_from_sums(fit_level_sums(train, levels, target), levels)
+
+
 def long_mean_table(
     means: Sequence[DataFrame],
     levels: Sequence[Level],
