@@ -67,10 +67,18 @@ def close(a, b, tol=1e-6) -> bool:
     return a == b
 
 
+def assert_rows_close(got: list[tuple], want: list[tuple]) -> None:
+    assert len(got) == len(want), (len(got), len(want))
+    bad = [(g, w) for g, w in zip(got, want) if not all(close(x, y) for x, y in zip(g, w))]
+    assert not bad, bad[:5]
+
+
+def assert_frames_close(got_frame, want_frame) -> None:
+    assert_rows_close(spark_rows(got_frame)[1], spark_rows(want_frame)[1])
+
+
 def assert_same(frame, sql: str, data_dir: str) -> None:
     cols, got = spark_rows(frame)
     want_cols, want = duck_rows(sql, data_dir)
     assert want_cols == cols, (want_cols, cols)
-    assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if not all(close(x, y) for x, y in zip(g, w))]
-    assert not bad, bad[:5]
+    assert_rows_close(got, want)
