@@ -166,6 +166,30 @@ def _backtest_sql(origin: str) -> str:
 # Rolling-origin backtest of the hierarchical forecaster at the default origins.
 BACKTEST_HIER_MEAN_SQL = " UNION ALL ".join(_backtest_sql(o.isoformat()) for o in BACKTEST_ORIGINS)
 
+
+def _backtest_baseline_sql(origin: str) -> str:
+    train = f"SELECT * FROM daily_sales WHERE date < DATE '{origin}'"
+    rows = (
+        f"SELECT * FROM daily_sales WHERE date >= DATE '{origin}' "
+        f"AND date <= DATE '{origin}' + INTERVAL 15 DAY"
+    )
+    fc = f"SELECT actual, sales AS forecast FROM ({_baseline_sql(train, rows, _HOLDOUT_KEEP)}) q"
+    return (
+        f"SELECT DATE '{origin}' AS origin, count(*) AS rows, {_RMSLE} AS rmsle "
+        f"FROM ({fc}) s WHERE actual IS NOT NULL"
+    )
+
+
+# Rolling-origin backtest of the baseline forecaster at the default origins.
+BACKTEST_BASELINE_MEAN_SQL = " UNION ALL ".join(_backtest_baseline_sql(o.isoformat()) for o in BACKTEST_ORIGINS)
+
+# Share of each family's requests resolved at each hierarchical level.
+FAMILY_LEVEL_FALLBACK_SHARE_SQL = f"""
+SELECT family, level, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY family) AS share
+FROM ({_hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id, r.family')}) q
+GROUP BY family, level"""
+
 # Train / valid label of every dated sales row.
 HOLDOUT_SPLIT_SQL = """
 SELECT id, date, CASE WHEN date < DATE '2017-08-01' THEN 'train' ELSE 'valid' END AS split
@@ -247,3 +271,25 @@ def backtest_hier_mean(
 ) -> DataFrame:
     """Hierarchical-mean RMSLE from several origins, each scoring the next 16 days."""
     return evaluate.backtest(common.sales(spark, data_dir), means.hierarchical_forecast, origins)
+
+
+def backtest_baseline_mean(
+    spark: SparkSession, data_dir: str, origins: Sequence[dt.date | str] = BACKTEST_ORIGINS
+) -> DataFrame:
+    """Baseline-mean RMSLE from several origins, each scoring the next 16 days."""
+    return evaluate.backtest(common.sales(spark, data_dir), means.baseline_forecast, origins)
+
+
+def family_level_fallback_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family: requests resolved at each hierarchical level and their share of the family.
+
+    Families whose requests mostly fall back to coarse levels lack history.
+    """
+    levels = means.hierarchical_forecast_levels(
+        common.sales(spark, data_dir), common.requests(spark, data_dir), keep=("id", "family")
+    )
+    counts = levels.groupBy("family", "level").agg(F.count(F.lit(1)).alias("rows"))
+    totals = counts.groupBy("family").agg(F.sum("rows").alias("_total"))
+    return counts.join(totals, "family").select(
+        "family", "level", F.col("rows").cast("bigint"), (F.col("rows") / F.col("_total")).alias("share")
+    )

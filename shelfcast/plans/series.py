@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import from_log_sales, log_sales
-from shelfcast.operators import recursive, series
+from shelfcast.operators import evaluate, recursive, series
 from shelfcast.plans import common
 
 _W = "PARTITION BY store_nbr, family ORDER BY date, id"
@@ -69,15 +69,17 @@ SELECT id, sales, CASE WHEN sales > -1 THEN ln(1 + sales) END AS log_sales,
        exp(CASE WHEN sales > -1 THEN ln(1 + sales) END) - 1 AS sales_back
 FROM daily_sales"""
 
-# Day-by-day recursion of the rolling-mean predictor over the request horizon.
-RECURSIVE_FORECAST_SQL = """
+def _recursive_sql(history: str, future: str) -> str:
+    """Future rows with the recursive rolling-mean lags and forecast, as a recursive CTE."""
+    return f"""
 WITH RECURSIVE
+fut AS (SELECT * FROM ({future}) f0),
 hist AS (SELECT store_nbr, family, list(sales ORDER BY date, id) AS h
-         FROM daily_sales WHERE sales IS NOT NULL GROUP BY store_nbr, family),
+         FROM ({history}) h0 WHERE sales IS NOT NULL GROUP BY store_nbr, family),
 days AS (SELECT date, CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS step
-         FROM (SELECT DISTINCT date FROM forecast_requests) d),
-cnt AS (SELECT store_nbr, family, date, count(*) AS n FROM forecast_requests GROUP BY ALL),
-ser AS (SELECT DISTINCT store_nbr, family FROM forecast_requests),
+         FROM (SELECT DISTINCT date FROM fut) d),
+cnt AS (SELECT store_nbr, family, date, count(*) AS n FROM fut GROUP BY ALL),
+ser AS (SELECT DISTINCT store_nbr, family FROM fut),
 roll(store_nbr, family, step, h, date, l1, l7, l14, rm, f) AS (
   SELECT s.store_nbr, s.family, 0, coalesce(hist.h, CAST([] AS DOUBLE[])),
          CAST(NULL AS DATE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
@@ -96,10 +98,24 @@ roll(store_nbr, family, step, h, date, l1, l7, l14, rm, f) AS (
              coalesce(list_avg(list_slice(p.h, greatest(len(p.h) - 6, 1), len(p.h))), 0.0) AS rm
       FROM roll p JOIN days ON days.step = p.step + 1
       LEFT JOIN cnt c ON c.store_nbr = p.store_nbr AND c.family = p.family AND c.date = days.date) a) b)
-SELECT r.id, roll.l1 AS sales_lag_1, roll.l7 AS sales_lag_7, roll.l14 AS sales_lag_14,
+SELECT r.*, roll.l1 AS sales_lag_1, roll.l7 AS sales_lag_7, roll.l14 AS sales_lag_14,
        roll.rm AS sales_roll_mean_7, roll.f AS forecast_sales
-FROM forecast_requests r JOIN roll
-  ON roll.store_nbr = r.store_nbr AND roll.family = r.family AND roll.date = r.date"""
+FROM fut r JOIN roll ON roll.store_nbr = r.store_nbr AND roll.family = r.family AND roll.date = r.date"""
+
+
+# Day-by-day recursion of the rolling-mean predictor over the request horizon.
+RECURSIVE_FORECAST_SQL = (
+    "SELECT id, sales_lag_1, sales_lag_7, sales_lag_14, sales_roll_mean_7, forecast_sales FROM "
+    f"({_recursive_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests')}) q"
+)
+
+# Holdout RMSLE of the recursive rolling-mean forecaster started from history before 2017-08-01.
+HOLDOUT_SCORE_RECURSIVE_MEAN_SQL = f"""
+SELECT count(*) AS rows,
+       sqrt(avg(pow(ln(1 + greatest(sales, 0)) - ln(1 + greatest(forecast_sales, 0)), 2))) AS rmsle
+FROM ({_recursive_sql("SELECT * FROM daily_sales WHERE date < DATE '2017-08-01'",
+                      "SELECT * FROM daily_sales WHERE date >= DATE '2017-08-01'")}) q
+WHERE sales IS NOT NULL"""
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +163,12 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     future = common.requests(spark, data_dir)
     out = recursive.recursive_forecast(state, future, recursive.rolling_mean_predictor)
     return out.select("id", *series.LAG_COLUMNS, F.col("forecast_sales"))
+
+
+def holdout_score_recursive_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSLE of the recursive seven-day-mean forecaster started from pre-holdout history."""
+    train, valid = evaluate.holdout_split(common.sales(spark, data_dir))
+    state = series.series_history(train)
+    future = valid.select("id", "date", "store_nbr", "family", F.col("sales").alias("actual"))
+    out = recursive.recursive_forecast(state, future, recursive.rolling_mean_predictor)
+    return evaluate.rmsle_summary(out.select("actual", F.col("forecast_sales").alias("forecast")))
