@@ -34,3 +34,8 @@ def best_run_per_name(runs: DataFrame) -> DataFrame:
         F.col("_best.cv_rmsle").alias("best_cv_rmsle"),
         F.col("_best.timestamp").alias("timestamp"),
     )
+
+
+def union_runs(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Run records added below earlier ones, matched by column name; a column absent on one side is null there."""
+    return runs.unionByName(records, allowMissingColumns=True)

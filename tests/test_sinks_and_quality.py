@@ -133,3 +133,29 @@ def test_quantiles_are_family_values_within_rank_tolerance(spark):
             hi = np.searchsorted(values, value, side="right")
             target = level * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_union_runs_matches_columns_by_name(spark):
+    from shelfcast.operators.runs import union_runs
+
+    runs = spark.createDataFrame([("20170816T093000Z", "a", 0.4)], "timestamp string, run_name string, cv_rmsle double")
+    record = spark.createDataFrame([("b", "20170817T093000Z", "note")], "run_name string, timestamp string, notes string")
+    got = sorted(tuple(r) for r in union_runs(runs, record).collect())
+    assert got == [("20170816T093000Z", "a", 0.4, None), ("20170817T093000Z", "b", None, "note")]
+
+
+def test_csv_tables_read_with_declared_schema(spark, scratch):
+    from shelfcast.sources.tables import load_tables
+
+    where = data_dir("sf0.001")
+    csv_dir = os.path.join(scratch, "csv")
+    for name in schemas.INPUT_TABLES:
+        spark.read.parquet(os.path.join(where, f"{name}.parquet")).write.option("header", True).csv(
+            os.path.join(csv_dir, f"{name}.csv")
+        )
+    from_csv = load_tables(spark, csv_dir, fmt="csv")
+    from_parquet = load_tables(spark, where)
+    for name in schemas.INPUT_TABLES:
+        a, b = getattr(from_csv, name), getattr(from_parquet, name)
+        assert a.schema == b.schema
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
