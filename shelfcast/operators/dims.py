@@ -24,12 +24,3 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """``broadcast(frame)`` if it has at most ``max_rows`` rows, else ``frame`` unchanged."""
     return F.broadcast(frame) if is_small(frame, max_rows) else frame
 
-
-def lookup_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | list[str],
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Left join that keeps every fact row, broadcasting the dimension when it is proven small."""
-    return facts.join(broadcast_if_small(dimension, max_rows), on=on, how="left")

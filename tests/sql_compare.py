@@ -1,4 +1,4 @@
-"""Compare a Spark result with the same result stated in SQL and run by DuckDB."""
+"""Compare a Spark result with the same result stated in SQL and run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from oracle import assert_frames_close, spark_rows
+from sql_compare import assert_frames_close, spark_rows
 from shelfcast.operators import means
 from shelfcast.plans import common
 from shelfcast.streaming import sales as streaming
