@@ -159,3 +159,15 @@ def test_csv_tables_read_with_declared_schema(spark, scratch):
         a, b = getattr(from_csv, name), getattr(from_parquet, name)
         assert a.schema == b.schema
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_merge_ignores_a_half_written_version(spark, scratch):
+    rows = [(1, D(2017, 1, 2), 1, "A", 5.0, 0), (9, D(2017, 1, 2), 1, "A", 6.0, 0)]
+    frame = spark.createDataFrame(rows, schemas.DAILY_SALES)
+    path = os.path.join(scratch, "latest")
+    first = sorted(tuple(r) for r in quality.merge_latest(frame.where("id = 1"), path).collect())
+    # a merge that died before committing leaves only its temporary folder behind
+    os.makedirs(os.path.join(path, "version=5", "_temporary", "0"))
+    assert quality.latest_version(spark.read, path) > 5
+    merged = sorted(tuple(r) for r in quality.merge_latest(frame, path).collect())
+    assert first == [rows[0]] and merged == [rows[1]]
