@@ -121,14 +121,15 @@ WHERE sales IS NOT NULL"""
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales row with its series' sales 1, 7 and 14 rows earlier."""
     frame = common.sales(spark, data_dir).select("id", "date", "store_nbr", "family", "sales")
-    cols = series.lag_columns()
-    return frame.withColumns({k: cols[k] for k in ("sales_lag_1", "sales_lag_7", "sales_lag_14")})
+    lagged = series.add_lag_features(frame)
+    return lagged.select("id", "date", "store_nbr", "family", "sales", "sales_lag_1", "sales_lag_7", "sales_lag_14")
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales row with the mean of its series' seven previous rows."""
     frame = common.sales(spark, data_dir).select("id", "date", "store_nbr", "family", "sales")
-    return frame.withColumn("sales_roll_mean_7", series.lag_columns()["sales_roll_mean_7"])
+    lagged = series.add_lag_features(frame)
+    return lagged.select("id", "date", "store_nbr", "family", "sales", "sales_roll_mean_7")
 
 
 def training_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,3 +239,39 @@ def test_forecast_order_matches_a_global_sort(spark):
     got = {r.id: r.position for r in prof.forecast_order(frame).collect()}
     ordered = sorted(rows, key=lambda r: (r[1], r[2], r[3].encode("utf-8"), r[0]))
     assert got == {r[0]: i for i, r in enumerate(ordered, start=1)}
+
+
+def _brute_force_lags(rows):
+    """Lags and rolling mean by walking each series in (date, id) order in plain Python."""
+    out = {}
+    by_series = {}
+    for r in sorted(rows, key=lambda r: (r[2], r[3], r[1], r[0])):
+        by_series.setdefault((r[2], r[3]), []).append(r)
+    for seq in by_series.values():
+        for i, r in enumerate(seq):
+            prev = [x[4] for x in seq[max(0, i - 7):i]]
+            lag = {k: (seq[i - k][4] if i >= k else None) for k in (1, 7, 14)}
+            roll = sum(prev) / 7 if len(prev) == 7 and None not in prev else None
+            out.setdefault(r[0], []).append((lag[1], lag[7], lag[14], roll))
+    return {k: sorted(v, key=str) for k, v in out.items()}
+
+
+def test_lags_with_a_row_delivered_many_times(spark):
+    rows = [(i, D(2017, 1, i), 1, "A", float(i), 0) for i in range(1, 9)]
+    rows += [(100, D(2017, 1, 9), 1, "A", 50.0, 0)] * 40  # one row delivered 40 times
+    rows += [(i, D(2017, 1, i), 1, "A", float(i) if i != 12 else None, 0) for i in range(10, 20)]
+    rows += [(200, D(2017, 1, 5), 2, "B", None, 0)] * 20
+    frame = spark.createDataFrame(rows, schemas.DAILY_SALES)
+    lagged = series.add_lag_features(frame)
+    assert lagged.count() == len(rows)
+    got = {}
+    for r in lagged.collect():
+        got.setdefault(r.id, []).append((r.sales_lag_1, r.sales_lag_7, r.sales_lag_14, r.sales_roll_mean_7))
+    got = {k: sorted(v, key=str) for k, v in got.items()}
+    want = _brute_force_lags(rows)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert [tuple(pytest.approx(x) if x is not None else None for x in t) for t in want[k]] == got[k]
+    state = {r.store_nbr: r.history for r in series.series_history(frame).collect()}
+    assert state[1] == [50.0] * 5 + [10.0, 11.0, 13.0, 14.0, 15.0, 16.0, 17.0, 18.0, 19.0]
+    assert 2 not in state
