@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import weekday
 from shelfcast.operators.dims import broadcast_if_small
+from shelfcast.operators.ranking import ordered_positions
 from shelfcast.operators.series import SERIES_KEYS
 
 # Quantiles reported per family.
@@ -84,31 +85,12 @@ def horizon_dates(requests: DataFrame) -> DataFrame:
 def forecast_order(requests: DataFrame) -> DataFrame:
     """1-based position of each request by (date, store_nbr, family, id).
 
-    The global rank is assembled from three bounded pieces instead of one
-    single-task window: an offset per date (one row per day), an offset per
-    store within its date (one row per store and day) and the rank within
-    one store's day (one row per family).
+    Computed by range partitioning (see :func:`ordered_positions`) rather
+    than a single-task window over all requests.
     """
-    day_counts = requests.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
-    day_offsets = day_counts.select(
-        "date",
-        (F.sum("_n").over(Window.orderBy("date")) - F.col("_n")).alias("_day_offset"),
-    )
-    store_counts = requests.groupBy("date", "store_nbr").agg(F.count(F.lit(1)).alias("_n"))
-    store_offsets = store_counts.select(
-        "date",
-        "store_nbr",
-        (F.sum("_n").over(Window.partitionBy("date").orderBy("store_nbr")) - F.col("_n")).alias("_store_offset"),
-    )
-    within = requests.select(
-        "id",
-        "date",
-        "store_nbr",
-        F.row_number().over(Window.partitionBy("date", "store_nbr").orderBy("family", "id")).alias("_rank"),
-    )
-    joined = within.join(store_offsets, ["date", "store_nbr"]).join(F.broadcast(day_offsets), "date")
-    position = F.col("_day_offset") + F.col("_store_offset") + F.col("_rank")
-    return joined.select("id", position.cast("bigint").alias("position"))
+    ranked = ordered_positions(requests.select("id", "date", "store_nbr", "family"),
+                               ("date", "store_nbr", "family", "id"))
+    return ranked.select("id", "position")
 
 
 def series_gaps(sales: DataFrame) -> DataFrame:

@@ -275,3 +275,15 @@ def test_lags_with_a_row_delivered_many_times(spark):
     state = {r.store_nbr: r.history for r in series.series_history(frame).collect()}
     assert state[1] == [50.0] * 5 + [10.0, 11.0, 13.0, 14.0, 15.0, 16.0, 17.0, 18.0, 19.0]
     assert 2 not in state
+
+
+def test_ordered_positions_match_a_sort_per_group(spark):
+    from shelfcast.operators.ranking import ordered_positions
+
+    rows = [(i, ["x", "y", "z"][i % 3], ["b", "a", "é", "B", None][i % 5], i * 7 % 11) for i in range(300)]
+    frame = spark.createDataFrame(rows, "id int, g string, v string, w int")
+    got = {r.id: r.position for r in ordered_positions(frame, ("v", "w", "id"), ("g",), partitions=7).collect()}
+    for g in ("x", "y", "z"):
+        members = [r for r in rows if r[1] == g]
+        members.sort(key=lambda r: (r[2] is not None, (r[2] or "").encode("utf-8"), r[3], r[0]))
+        assert [got[r[0]] for r in members] == list(range(1, len(members) + 1))
