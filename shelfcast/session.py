@@ -23,8 +23,10 @@ def build_session(
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
-    at run time; skew-join splitting handles hot series keys.  The UI is off
-    because batch jobs do not need a web server.
+    at run time; skew-join splitting handles hot join keys.  The UI is off
+    because batch jobs do not need a web server.  On a cluster, size
+    ``shuffle_partitions`` to the shuffled bytes (roughly one partition per
+    100-200 MB); adaptive execution merges the ones that turn out small.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +40,10 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (seen ids, running sums) lives in RocksDB on local
+        # disk with checkpointed changes, not on the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     conf.update(extra_conf or {})
     for key, value in conf.items():

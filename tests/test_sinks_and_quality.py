@@ -171,3 +171,27 @@ def test_merge_ignores_a_half_written_version(spark, scratch):
     assert quality.latest_version(spark.read, path) > 5
     merged = sorted(tuple(r) for r in quality.merge_latest(frame, path).collect())
     assert first == [rows[0]] and merged == [rows[1]]
+
+
+def test_hier_mean_run_logs_its_holdout_score_once(spark, scratch):
+    from datetime import datetime, timezone
+
+    from shelfcast.operators import evaluate
+    from shelfcast.plans import jobs
+    from shelfcast.sources.tables import load_tables
+
+    where = data_dir("sf0.001")
+    tables = load_tables(spark, where)
+    log = os.path.join(scratch, "runs")
+    sinks.append_records(common.runs(spark, where), log)
+    before = sorted(tuple(r) for r in sinks.read_run_log(spark, log).collect())
+    now = datetime(2017, 8, 16, 9, 30, tzinfo=timezone.utc)
+    result = jobs.run_hier_mean(spark, tables, os.path.join(scratch, "out"), log, now=now)
+    after = sorted(tuple(r) for r in sinks.read_run_log(spark, log).collect())
+    added = [r for r in after if r not in before]
+    assert len(after) == len(before) + 1 and len(added) == 1
+    score = evaluate.holdout_score(tables.daily_sales, means.hierarchical_forecast).first().rmsle
+    stamp, name, model, cv, lb, path, notes = added[0]
+    assert (stamp, name, model, lb) == ("20170816T093000Z", "hier_mean", "hierarchical_mean", None)
+    assert cv == pytest.approx(score) and path == result.submission_path
+    assert sinks.read_forecast(spark, path).count() == tables.forecast_requests.count()
