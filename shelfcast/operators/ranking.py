@@ -35,10 +35,12 @@ def ordered_positions(
 
     ``order`` must be a total order within a group (ties get arbitrary but
     distinct positions).  Strings order by their UTF-8 bytes, nulls first.
+    ``partitions`` defaults to the cluster's task slots; the count table
+    then has at most that many rows per group.
     """
     spark = frame.sparkSession
     checkpoint_root(spark)
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or spark.sparkContext.defaultParallelism
     keys = [*groups, *order]
     tagged = (
         frame.repartitionByRange(n, *keys)
