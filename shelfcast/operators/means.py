@@ -95,45 +95,28 @@ def fine_sums(train: DataFrame, levels: Sequence[Level], target: str = "sales")
     )
 
 
-def level_sums_table(fine: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """All levels' sums in one table: ``level`` (1-based), the finest key columns
-    (null outside the level's key), ``sum_sales`` and ``rows``.
-
-    Each finest-key row is expanded into one entry per level whose key it
-    fully has (a hand-written grouping-sets expansion) and re-aggregated
-    once.  The expansion also keeps the optimizer from pushing per-level
-    filters into the fact scan, so the fact table is scanned and shuffled
-    once however many levels are read from this table.
+def levels_from_fine(fine: DataFrame, levels: Sequence[Level]) -> list[DataFrame]:
+    """Each level's table (its key columns, ``sum_sales``, ``rows``) re-aggregated from finest-key sums.
+
+    Every level groups the same finest-key aggregate by its own keys, so its
+    shuffle is by exactly the keys it is later joined on.  The finest-key
+    rows pass through a one-element ``explode`` first: the optimizer cannot
+    push a level's key filters through it, so all levels keep sharing one
+    scan and one shuffle of the fact rows instead of each filtering the
+    scan differently.
     """
-    finest = finest_keys(levels)
-    entries = []
-    for i, level in enumerate(levels, start=1):
-        keyed = F.lit(True)
+    out = []
+    for level in levels:
+        cols = [*level, "sum_sales", "rows"]
+        shared = fine.select(F.explode(F.array(F.struct(*cols))).alias("_r")).select("_r.*")
         for k in level:
-            keyed = keyed & F.col(k).isNotNull()
-        cols = [
-            (F.col(k) if k in level else F.lit(None).cast(fine.schema[k].dataType)).alias(k) for k in finest
-        ]
-        entries.append(F.struct(F.lit(i).alias("level"), keyed.alias("_keyed"), *cols))
-    expanded = (
-        fine.select(F.explode(F.array(*entries)).alias("_e"), "sum_sales", "rows")
-        .where(F.col("_e._keyed"))
-        .select("_e.level", *[F.col(f"_e.{k}").alias(k) for k in finest], "sum_sales", "rows")
-    )
-    summed = expanded.groupBy("level", *finest).agg(
-        F.sum("sum_sales").alias("sum_sales"),
-        F.sum("rows").alias("rows"),
-    )
-    return summed.where(F.col("rows") > 0)
-
-
-def levels_from_fine(fine: DataFrame, levels: Sequence[Level]) -> list[DataFrame]:
-    """Each level's table (its key columns, ``sum_sales``, ``rows``) from finest-key sums."""
-    table = level_sums_table(fine, levels)
-    return [
-        table.where(F.col("level") == i).select(*level, "sum_sales", "rows")
-        for i, level in enumerate(levels, start=1)
-    ]
+            shared = shared.where(F.col(k).isNotNull())
+        summed = shared.groupBy(*level).agg(
+            F.sum("sum_sales").alias("sum_sales"),
+            F.sum("rows").alias("rows"),
+        )
+        out.append(summed.where(F.col("rows") > 0))
+    return out
 
 
 def means_from_sums(sums: Sequence[DataFrame], levels: Sequence[Level]) -> list[DataFrame]:
