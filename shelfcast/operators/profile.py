@@ -165,3 +165,29 @@ def sales_quantiles_by_family(sales: DataFrame, accuracy: int = QUANTILE_ACCURAC
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def promo_lift_by_family(sales: DataFrame) -> DataFrame:
+    """Per family: mean sales with and without items on promotion, their row counts and the ratio.
+
+    A null promotion count counts as no promotion.  ``lift`` is null when
+    either mean is missing or the mean without promotion is 0.  One
+    aggregation with map-side combine, so a hot family is summed before the
+    shuffle.
+    """
+    promoted = F.coalesce(F.col("onpromotion"), F.lit(0)) > 0
+    grouped = sales.groupBy("family").agg(
+        F.avg(F.when(promoted, F.col("sales"))).alias("promo_mean"),
+        F.count(F.when(promoted, F.col("sales"))).alias("promo_rows"),
+        F.avg(F.when(~promoted, F.col("sales"))).alias("base_mean"),
+        F.count(F.when(~promoted, F.col("sales"))).alias("base_rows"),
+    )
+    lift = F.when(F.col("base_mean") != 0, F.col("promo_mean") / F.col("base_mean"))
+    return grouped.select(
+        "family",
+        "promo_mean",
+        F.col("promo_rows").cast("bigint"),
+        "base_mean",
+        F.col("base_rows").cast("bigint"),
+        lift.alias("lift"),
+    )

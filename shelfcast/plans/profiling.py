@@ -70,6 +70,18 @@ SELECT coalesce(s.store_nbr, r.store_nbr) AS store_nbr, coalesce(s.n, 0) AS sale
 FROM s FULL OUTER JOIN r ON s.store_nbr = r.store_nbr
 WHERE coalesce(s.store_nbr, r.store_nbr) NOT IN (SELECT store_nbr FROM store_master)"""
 
+# Mean sales with and without promotion per family, and their ratio.
+PROMO_LIFT_BY_FAMILY_SQL = """
+SELECT family,
+       avg(CASE WHEN coalesce(onpromotion, 0) > 0 THEN sales END) AS promo_mean,
+       count(CASE WHEN coalesce(onpromotion, 0) > 0 THEN sales END) AS promo_rows,
+       avg(CASE WHEN coalesce(onpromotion, 0) <= 0 THEN sales END) AS base_mean,
+       count(CASE WHEN coalesce(onpromotion, 0) <= 0 THEN sales END) AS base_rows,
+       CASE WHEN avg(CASE WHEN coalesce(onpromotion, 0) <= 0 THEN sales END) <> 0
+            THEN avg(CASE WHEN coalesce(onpromotion, 0) > 0 THEN sales END)
+                 / avg(CASE WHEN coalesce(onpromotion, 0) <= 0 THEN sales END) END AS lift
+FROM daily_sales GROUP BY family"""
+
 # Stored row count of each raw input table.
 LOAD_TABLES_SQL = """
 SELECT 'daily_sales' AS table_name, count(*) AS rows FROM daily_sales
@@ -181,3 +193,8 @@ def parse_run_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_run_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest holdout score per run name and the earliest run reaching it."""
     return runs.best_run_per_name(common.runs(spark, data_dir))
+
+
+def promo_lift_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family: mean sales with and without promotion and the lift between them."""
+    return profile.promo_lift_by_family(common.sales(spark, data_dir))
