@@ -150,6 +150,34 @@ def long_mean_table(
     return reduce(DataFrame.unionByName, parts)
 
 
+def _attach_means(frame: DataFrame, means: Sequence[DataFrame], levels: Sequence[Level], first: int) -> DataFrame:
+    """Left-join each level's mean as ``_mean_<n>`` (n counted from ``first``)."""
+    for i, (level, m) in enumerate(zip(levels, means), start=first):
+        side = m.select(*level, F.col("mean_sales").alias(f"_mean_{i}"))
+        if not level:
+            frame = frame.join(F.broadcast(side), F.lit(True), "left")
+        elif set(level) <= BOUNDED_KEYS:
+            frame = frame.join(F.broadcast(side), list(level), "left")
+        else:
+            frame = frame.join(side, list(level), "left")
+    return frame
+
+
+def _resolve(frame: DataFrame, n_levels: int, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns, the first level with a mean, that mean and the floored forecast."""
+    mean_cols = [F.col(f"_mean_{i}") for i in range(1, n_levels + 1)]
+    level_col = F.coalesce(
+        *[F.when(c.isNotNull(), F.lit(i)) for i, c in enumerate(mean_cols, start=1)]
+    ).cast("int")
+    mean = F.coalesce(*mean_cols)
+    return frame.select(
+        *keep,
+        level_col.alias("level"),
+        mean.alias("mean_sales"),
+        clip_nonnegative(mean).alias("sales"),
+    )
+
+
 def fallback_forecast(
     requests: DataFrame,
     means: Sequence[DataFrame],
@@ -167,26 +195,34 @@ def fallback_forecast(
     """
     needs_weekday = any("weekday" in lv for lv in levels)
     frame = with_weekday(requests) if needs_weekday else requests
-    mean_cols: list[Column] = []
-    for i, (level, m) in enumerate(zip(levels, means), start=1):
-        name = f"_mean_{i}"
-        side = m.select(*level, F.col("mean_sales").alias(name))
-        if not level:
-            frame = frame.join(F.broadcast(side), F.lit(True), "left")
-        elif set(level) <= BOUNDED_KEYS:
-            frame = frame.join(F.broadcast(side), list(level), "left")
-        else:
-            frame = frame.join(side, list(level), "left")
-        mean_cols.append(F.col(name))
-    level_col = F.coalesce(
-        *[F.when(c.isNotNull(), F.lit(i)) for i, c in enumerate(mean_cols, start=1)]
-    ).cast("int")
-    mean = F.coalesce(*mean_cols)
-    return frame.select(
-        *keep,
-        level_col.alias("level"),
-        mean.alias("mean_sales"),
-        clip_nonnegative(mean).alias("sales"),
+    return _resolve(_attach_means(frame, means, levels, 1), len(levels), keep)
+
+
+def weekday_means(fine: DataFrame) -> DataFrame:
+    """Hierarchical levels 1 and 2 in one table keyed by (store_nbr, family, weekday).
+
+    ``_mean_2`` is the weekday mean of the series (null without any sales)
+    and ``_promo_means`` maps each promotion count seen on that weekday to
+    its mean.  One aggregation of the finest-key sums yields both levels,
+    so they share a shuffle and the requests join them once.
+    """
+    shielded = fine.select(F.explode(F.array(F.struct(*fine.columns))).alias("_r")).select("_r.*")
+    keys = ["store_nbr", "family", "weekday"]
+    for k in keys:
+        shielded = shielded.where(F.col(k).isNotNull())
+    promo_entry = F.when(
+        F.col("onpromotion").isNotNull() & (F.col("rows") > 0),
+        F.struct(F.col("onpromotion"), (F.col("sum_sales") / F.col("rows")).alias("mean")),
+    )
+    summed = shielded.groupBy(*keys).agg(
+        F.sum("sum_sales").alias("sum_sales"),
+        F.sum("rows").alias("rows"),
+        F.collect_list(promo_entry).alias("_promo"),
+    )
+    return summed.select(
+        *keys,
+        F.when(F.col("rows") > 0, F.col("sum_sales") / F.col("rows")).alias("_mean_2"),
+        F.map_from_entries("_promo").alias("_promo_means"),
     )
 
 
@@ -205,8 +241,19 @@ def fit_baseline_means(train: DataFrame) -> DataFrame:
 
 
 def hierarchical_forecast_levels(train: DataFrame, requests: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-    """Hierarchical-mean forecast with the level that supplied each value."""
-    return fallback_forecast(requests, fit_level_means(train, HIERARCHY_LEVELS), HIERARCHY_LEVELS, keep)
+    """Hierarchical-mean forecast with the level that supplied each value.
+
+    Levels 1 and 2 come from one (store, family, weekday) table (see
+    :func:`weekday_means`); levels 3 to 6 are joined as in
+    :func:`fallback_forecast`.  All levels share one aggregation of the
+    sales rows at the finest key.
+    """
+    fine = fine_sums(train, HIERARCHY_LEVELS)
+    frame = with_weekday(requests).join(weekday_means(fine), ["store_nbr", "family", "weekday"], "left")
+    frame = frame.withColumn("_mean_1", F.try_element_at("_promo_means", F.col("onpromotion")))
+    coarser = HIERARCHY_LEVELS[2:]
+    frame = _attach_means(frame, means_from_sums(levels_from_fine(fine, coarser), coarser), coarser, 3)
+    return _resolve(frame, len(HIERARCHY_LEVELS), keep)
 
 
 def hierarchical_forecast(train: DataFrame, requests: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
