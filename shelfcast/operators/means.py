@@ -221,11 +221,36 @@ def weekday_means(fine: DataFrame) -> DataFrame:
     )
     return summed.select(
         *keys,
+        "sum_sales",
+        "rows",
         F.when(F.col("rows") > 0, F.col("sum_sales") / F.col("rows")).alias("_mean_2"),
         F.map_from_entries("_promo").alias("_promo_means"),
     )
 
 
+def series_means(fine: DataFrame) -> DataFrame:
+    """Hierarchical levels 1 to 3 in one table keyed by (store_nbr, family).
+
+    ``_mean_3`` is the series mean and ``_days`` maps each weekday to its
+    weekday mean and promotion-count means (at most seven entries), so the
+    requests join all three series-keyed levels at once.
+    """
+    days = weekday_means(fine)
+    per_series = days.groupBy("store_nbr", "family").agg(
+        F.sum("sum_sales").alias("sum_sales"),
+        F.sum("rows").alias("rows"),
+        F.map_from_entries(
+            F.collect_list(F.struct("weekday", F.struct("_mean_2", "_promo_means")))
+        ).alias("_days"),
+    )
+    return per_series.select(
+        "store_nbr",
+        "family",
+        F.when(F.col("rows") > 0, F.col("sum_sales") / F.col("rows")).alias("_mean_3"),
+        "_days",
+    )
+
+
 def fit_hierarchical_means(train: DataFrame) -> DataFrame:
     """Long table of the hierarchical means: ``level`` 1-6, the four keys, ``mean_sales``, ``rows``."""
     means = fit_level_means(train, HIERARCHY_LEVELS)
@@ -243,16 +268,19 @@ def fit_baseline_means(train: DataFrame) -> DataFrame:
 def hierarchical_forecast_levels(train: DataFrame, requests: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """Hierarchical-mean forecast with the level that supplied each value.
 
-    Levels 1 and 2 come from one (store, family, weekday) table (see
-    :func:`weekday_means`); levels 3 to 6 are joined as in
-    :func:`fallback_forecast`.  All levels share one aggregation of the
-    sales rows at the finest key.
+    Levels 1 to 3 come from one (store, family) table (see
+    :func:`series_means`), so the requests are joined once for them;
+    levels 4 to 6 are joined as in :func:`fallback_forecast`.  All levels
+    share one aggregation of the sales rows at the finest key.
     """
     fine = fine_sums(train, HIERARCHY_LEVELS)
-    frame = with_weekday(requests).join(weekday_means(fine), ["store_nbr", "family", "weekday"], "left")
-    frame = frame.withColumn("_mean_1", F.try_element_at("_promo_means", F.col("onpromotion")))
-    coarser = HIERARCHY_LEVELS[2:]
-    frame = _attach_means(frame, means_from_sums(levels_from_fine(fine, coarser), coarser), coarser, 3)
+    frame = with_weekday(requests).join(series_means(fine), ["store_nbr", "family"], "left")
+    day = F.try_element_at("_days", F.col("weekday"))
+    frame = frame.withColumns(
+        {"_mean_2": day["_mean_2"], "_mean_1": F.try_element_at(day["_promo_means"], F.col("onpromotion"))}
+    )
+    coarser = HIERARCHY_LEVELS[3:]
+    frame = _attach_means(frame, means_from_sums(levels_from_fine(fine, coarser), coarser), coarser, 4)
     return _resolve(frame, len(HIERARCHY_LEVELS), keep)
 
 
