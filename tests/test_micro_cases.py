@@ -287,3 +287,15 @@ def test_ordered_positions_match_a_sort_per_group(spark):
         members = [r for r in rows if r[1] == g]
         members.sort(key=lambda r: (r[2] is not None, (r[2] or "").encode("utf-8"), r[3], r[0]))
         assert [got[r[0]] for r in members] == list(range(1, len(members) + 1))
+
+
+def test_promotion_group_with_only_null_sales_falls_to_weekday_mean(spark):
+    rows = TRAIN + [(9, D(2017, 7, 24), 1, "A", None, 5), (10, D(2017, 7, 31), 1, "A", None, 5)]
+    history = spark.createDataFrame(rows, schemas.DAILY_SALES)
+    reqs = spark.createDataFrame(
+        [(1, D(2017, 8, 21), 1, "A", 5), (2, D(2017, 8, 22), 1, "A", 0), (3, D(2017, 8, 26), 1, "A", 0)],
+        schemas.FORECAST_REQUESTS,
+    )
+    out = means.hierarchical_forecast_levels(history, reqs)
+    assert by_id(out, "level") == {1: 2, 2: 1, 3: 3}
+    assert by_id(out, "sales") == {1: pytest.approx(30.0), 2: pytest.approx(2.0), 3: pytest.approx(23.0)}
