@@ -54,7 +54,7 @@ def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
 
 
-def _blocks(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
+def text_blocks(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` that hold about BLOCK_BYTES each, or one longer text."""
     first, held = 0, 0
     for i, text in enumerate(texts):
@@ -68,7 +68,7 @@ def _blocks(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
 
 def word_hashes(texts: list[bytes | None]) -> Iterator[np.ndarray]:
     """For each text the hashes of its words in order; none for a null text."""
-    for first, end in _blocks(texts):
+    for first, end in text_blocks(texts):
         block = [t or b"" for t in texts[first:end]]
         hashes, starts = hash_words(b"\n".join(block))
         ends = np.cumsum([len(t) + 1 for t in block])
