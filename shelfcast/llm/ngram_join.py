@@ -9,11 +9,13 @@ prefix.  The join then works on groups:
 2. groups that share a prefix shingle are paired, and a pair is dropped when
    sizes, the shingle's places in both prefixes or 256-bit parity maps of the
    sets show that no two members can be similar enough;
-3. the remaining pairs are expand to their members, and verified on whole sets.
+3. the remaining pairs are expanded to their members, tested with 4096-bit maps,
+   and verified on whole sets.
 
 Copies do not multiply.  Equal sets are one member.  Of the groups that share a
-shingle, all are first compared with the one that has the fewest rarer
-shingles, in a large family of near copies usually the original.  What that
+shingle, the one with the fewest rarer shingles leads, in a large family of near
+copies usually the original; each member is first compared with the group that
+leads most of its shingles.  What that
 links is a component; only pairs that could still join two components are
 made and verified afterwards, so no link between different components is lost,
 and none inside one is needed.
@@ -43,6 +45,7 @@ from shelfcast.session import checkpoint_root
 BUCKET_BITS = 18
 CHUNK = 1 << 12
 MAPS = ("m0", "m1", "m2", "m3")
+WIDE_BITS = 1 << 12
 
 
 def _batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -91,18 +94,20 @@ def _describe(size: int, percent: int, counts) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = np.minimum(counts.value, (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
         for ids, sets in _batches(batches, size):
-            digests, prefixes, maps = [], [], np.zeros((len(sets), 256), bool)
+            digests, prefixes, wide = [], [], np.zeros((len(sets), WIDE_BITS), bool)
             for k, found in enumerate(sets):
                 n = len(found)
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 order = np.sort(frequency[found >> np.uint64(64 - BUCKET_BITS)] | (found >> np.uint64(24)))
                 prefixes.append(order[: n + 1 + (-n * percent) // 100].view(np.int64) if n else [])
-                maps[k] = np.bincount(found & np.uint64(255), minlength=256) & 1
-            words = np.packbits(maps, axis=1).view(np.int64)
+                wide[k] = np.bincount(found & np.uint64(WIDE_BITS - 1), minlength=WIDE_BITS) & 1
+            # Each bit of the small map is the parity of those of the wide one that fold onto it.
+            words = np.packbits(wide.reshape(len(sets), -1, 256).sum(axis=1) & 1, axis=1).view(np.int64)
+            wide = np.packbits(wide, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64())), *(pa.array(words[:, i]) for i in range(4))],
-                ["id", "n", "digest", "prefix", *MAPS],
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(list(wide), pa.list_(pa.int64())), *(pa.array(words[:, i]) for i in range(4))],
+                ["id", "n", "digest", "prefix", "wide", *MAPS],
             )
 
     return describe
@@ -124,9 +129,17 @@ def _can_link(differing: Column, sizes: Column, percent: int) -> Column:
     return differing * (100 + percent) <= sizes * (100 - percent)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of document ids whose whole sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
+def _verified(docs: DataFrame, maps: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of members whose whole sets are similar enough.
+
+    ``maps`` has each ``member`` with its size ``n`` and its map ``wide``.
+    """
+    one, other = (maps.select(F.col("member").alias(x), F.struct("n", "wide").alias(f"of_{x}")) for x in "ab")
+    differing = F.aggregate(
+        F.zip_with("of_a.wide", "of_b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
+    )
+    pairs = pairs.distinct().join(one, "a").join(other, "b")
+    pairs = pairs.where(_can_link(differing, F.col("of_a.n") + F.col("of_b.n"), percent)).select("a", "b").checkpoint()
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = docs.join(broadcast_if_small(ids), "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>")
     one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
@@ -150,21 +163,17 @@ def similar_groups(
     counts = spark.sparkContext.broadcast(shingle_counts(docs, size))
     described = docs.mapInArrow(
         _describe(size, percent, counts),
-        "id long, n long, digest binary, prefix array<long>, " + ", ".join(f"{m} long" for m in MAPS),
+        "id long, n long, digest binary, prefix array<long>, wide array<long>, " + ", ".join(f"{m} long" for m in MAPS),
     ).checkpoint()
 
     # Documents with equal sets are one member, under their smallest id.
     sets = described.where("n > 0 AND id IS NOT NULL").groupBy("n", "digest").agg(
-        F.min("id").alias("member"), *(F.first(c).alias(c) for c in ("prefix", *MAPS))
+        F.min("id").alias("member"), *(F.first(c).alias(c) for c in ("prefix", "wide", *MAPS))
     ).checkpoint()
-    # A bit that is set in "all" or missing in "any" is the same in every member.
-    groups = sets.groupBy("n", "prefix").agg(
-        F.min("member").alias("group"),
-        *(f(m).alias(f"{k}_{m}") for m in MAPS for k, f in (("all", F.bit_and), ("any", F.bit_or))),
-    )
+    maps = sets.select("member", "n", "wide")
+    groups = sets.groupBy("n", "prefix").agg(F.min("member").alias("group"))
     members = sets.join(groups, ["n", "prefix"]).select("group", "member", "n", *MAPS).checkpoint()
-    bounds = [f"{k}_{m}" for m in MAPS for k in ("all", "any")]
-    listed = groups.select("group", "n", *bounds, F.posexplode("prefix").alias("place", "shingle"))
+    listed = groups.select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = listed.groupBy("shingle").agg(
         F.count("*").alias("groups"), F.min(F.struct("place", "group", "n")).alias("first")
     ).where("groups > 1").select("shingle", "first")
@@ -175,14 +184,20 @@ def similar_groups(
         differing = sum((F.bit_count(F.col(f"{x}.{m}").bitwiseXOR(F.col(f"{y}.{m}"))) for m in MAPS), F.lit(0))
         return _can_link(differing, F.col(f"{x}.n") + F.col(f"{y}.n"), percent)
 
-    # First pass: each group's members against the group that leads one of its shingles, or their own.
-    led = listed.where(_can_link(F.col("place") + F.col("first.place"), F.col("n") + F.col("first.n"), percent)).select(
-        "group", F.col("first.group").alias("lead")
-    ).union(members.select("group", "group")).distinct()
+    # First pass: each member against one other, which leads most of the shingles that they share.
+    led = (
+        listed.where(_can_link(F.col("place") + F.col("first.place"), F.col("n") + F.col("first.n"), percent))
+        .groupBy("group", F.col("first.group").alias("lead")).agg(F.count("*").alias("shared"))
+        .where("group <> lead").union(members.where("group <> member").select("group", "group", F.lit(1 << 40)).distinct())
+    )
     leads = members.where("group = member").alias("x")
-    pairs = led.join(members.alias("y"), "group").join(leads, F.col("lead") == F.col("x.member"))
-    pairs = pairs.where(near("x", "y") & (F.col("x.member") != F.col("y.member")))
-    links = _verified(docs, pairs.select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")), size, percent)
+    pairs = (
+        led.join(members.alias("y"), "group").join(leads, F.col("lead") == F.col("x.member"))
+        .where(near("x", "y") & (F.col("x.member") != F.col("y.member")))
+        .groupBy("y.member").agg(F.max_by("lead", F.struct("shared", -F.col("lead"))).alias("lead"))
+        .select(F.least("member", "lead").alias("a"), F.greatest("member", "lead").alias("b"))
+    )
+    links = _verified(docs, maps, pairs, size, percent)
 
     # Second pass: only what can join two components.
     def labelled(frame: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
@@ -190,20 +205,27 @@ def similar_groups(
         return frame.join(found, node, "left").withColumn(name, F.coalesce("_found", node)).drop("_found")
 
     members = labelled(members, "member", connected_components(links), "component").checkpoint()
-    spread = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    listed = listed.join(spread, "group").join(
-        spread.select(F.col("group").alias("lead"), F.col("low").alias("main")), F.col("first.group") == F.col("lead")
-    ).drop("first", "lead")
-    minor = listed.where("low <> main OR high <> main").alias("x")
+    # A bit that is set in "all" or missing in "any" is the same in every member of a group.
+    spread = members.groupBy("group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        *(f(m).alias(f"{k}_{m}") for m in MAPS for k, f in (("all", F.bit_and), ("any", F.bit_or))),
+    ).checkpoint()
+    lows = spread.select("group", "low", "high")
+    main = lows.select(F.col("group").alias("lead"), F.col("low").alias("main"))
+    placed = listed.join(lows, "group").join(main, F.col("first.group") == F.col("lead"))
+    placed = placed.select("shingle", "place", "n", "group", (F.col("low").eqNullSafe(F.col("main")) & (F.col("high") == F.col("main"))).alias("is_main"))
+    # Shingles whose groups all belong to one component have nothing left to join.
+    open_shingles = placed.where("NOT is_main").select("shingle").distinct()
+    listed = placed.join(open_shingles, "shingle", "left_semi").join(spread, "group").checkpoint()
+    minor = listed.where("NOT is_main").alias("x")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     # Bits that are set in all members on one side and in none on the other.
     apart = sum(
         (F.bit_count(p(f"all_{m}").bitwiseAND(F.bitwise_not(q(f"any_{m}")))) for m in MAPS for p, q in ((x, y), (y, x))),
         F.lit(0),
     )
-    y_is_main = (y("low") == y("main")) & (y("high") == y("main"))
     group_pairs = minor.join(listed.alias("y"), "shingle").where(
-        (y_is_main | (x("group") < y("group")))
+        (y("is_main") | (x("group") < y("group")))
         & ((x("low") != x("high")) | (y("low") != y("high")) | (x("low") != y("low")))
         & _can_link(x("place") + y("place"), x("n") + y("n"), percent)
         & _can_link(apart, x("n") + y("n"), percent)
@@ -216,7 +238,7 @@ def similar_groups(
         .where((x("component") != y("component")) & near("x", "y"))
         .select(F.least(x("member"), y("member")).alias("a"), F.greatest(x("member"), y("member")).alias("b"))
     )
-    more = _verified(docs, pairs, size, percent)
+    more = _verified(docs, maps, pairs, size, percent)
     components = connected_components(links.union(more))
 
     named = labelled(
