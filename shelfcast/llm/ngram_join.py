@@ -86,7 +86,10 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     schema = "chunk int, counts binary"
     parts = docs.mapInArrow(_count_shingles(size), schema)
     totals = parts.repartition("chunk").mapInArrow(_add_counts, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(totals, key=lambda r: r["chunk"])])
+    found = np.zeros(1 << BUCKET_BITS, np.int64)
+    for r in totals:
+        found[r["chunk"] * CHUNK : (r["chunk"] + 1) * CHUNK] = np.frombuffer(r["counts"], np.int64)
+    return found
 
 
 def _describe(size: int, percent: int, counts) -> Callable:
