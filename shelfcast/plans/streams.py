@@ -1,6 +1,6 @@
 """Streaming jobs over the sales and request tables of a folder of tables.
 
-Each job streams one table's file from ``data_dir``, keeps its progress in a
+Each job streams one table of ``data_dir`` (a file or a folder of files), keeps its progress in a
 fresh checkpoint folder under the session's checkpoint folder, runs until
 everything available is processed, and returns the resulting table.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import means
 from shelfcast.plans import common, forecasting
 from shelfcast.session import work_path
+from shelfcast.sources.tables import table_path
 from shelfcast.streaming import sales as streaming
 
 # The ingested history: one row per distinct id.
@@ -27,17 +28,18 @@ STREAM_FORECAST_REQUESTS_SQL = forecasting.HIERARCHICAL_FORECAST_SQL
 def ingest_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream daily_sales into a history table that keeps one row per id."""
     folder = work_path(spark, "ingest_sales_stream")
-    stream = streaming.sales_stream(spark, data_dir, file_glob="daily_sales.parquet")
+    stream = streaming.sales_stream(spark, table_path(data_dir, "daily_sales"))
     streaming.ingest_sales(stream, f"{folder}/history", f"{folder}/checkpoint")
     return streaming.read_history(spark, f"{folder}/history")
 
 
 def streaming_hier_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the hierarchical mean tables from streamed daily_sales rows."""
+    """Maintain the hierarchical mean tables from streamed daily_sales rows, write them and return them."""
     folder = work_path(spark, "streaming_hier_means")
-    stream = streaming.sales_stream(spark, data_dir, file_glob="daily_sales.parquet")
+    stream = streaming.sales_stream(spark, table_path(data_dir, "daily_sales"))
     streaming.stream_hierarchical_means(stream, f"{folder}/changes", f"{folder}/checkpoint")
-    return streaming.hierarchical_means_from_changes(spark, f"{folder}/changes")
+    streaming.hierarchical_means_from_changes(spark, f"{folder}/changes").write.parquet(f"{folder}/means")
+    return spark.read.parquet(f"{folder}/means")
 
 
 def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,6 @@ def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         path = f"{folder}/means/level={i}"
         table.write.mode("overwrite").parquet(path)
         stored.append(spark.read.parquet(path))
-    stream = streaming.request_stream(spark, data_dir, file_glob="forecast_requests.parquet")
+    stream = streaming.request_stream(spark, table_path(data_dir, "forecast_requests"))
     streaming.stream_forecasts(stream, stored, f"{folder}/forecasts", f"{folder}/checkpoint")
     return streaming.read_forecasts(spark, f"{folder}/forecasts")

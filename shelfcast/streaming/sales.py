@@ -122,6 +122,8 @@ def stream_hierarchical_means(
     """
     trigger = {"availableNow": True} if trigger is None else trigger
     fine = means.fine_sums(stream, means.HIERARCHY_LEVELS)
+    # An empty first entry lets the table be read before any row has arrived.
+    stream.sparkSession.createDataFrame([], fine.schema).write.mode("ignore").parquet(f"{changes_path.rstrip('/')}/batch_id=-1")
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_path.rstrip('/')}/batch_id={batch_id}")
