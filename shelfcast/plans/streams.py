@@ -25,10 +25,16 @@ STREAMING_HIER_MEANS_SQL = forecasting.FIT_HIERARCHICAL_MEANS_SQL
 STREAM_FORECAST_REQUESTS_SQL = forecasting.HIERARCHICAL_FORECAST_SQL
 
 
+def _any_layout(data_dir: str, table: str) -> str:
+    """A pattern for the table's path: streams take a plain path for a folder, but a pattern may match a file too."""
+    folder, name = table_path(data_dir, table).rsplit("/", 1)
+    return f"{folder}/{{{name}}}"
+
+
 def ingest_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream daily_sales into a history table that keeps one row per id."""
     folder = work_path(spark, "ingest_sales_stream")
-    stream = streaming.sales_stream(spark, table_path(data_dir, "daily_sales"))
+    stream = streaming.sales_stream(spark, _any_layout(data_dir, "daily_sales"))
     streaming.ingest_sales(stream, f"{folder}/history", f"{folder}/checkpoint")
     return streaming.read_history(spark, f"{folder}/history")
 
@@ -36,7 +42,7 @@ def ingest_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_hier_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the hierarchical mean tables from streamed daily_sales rows, write them and return them."""
     folder = work_path(spark, "streaming_hier_means")
-    stream = streaming.sales_stream(spark, table_path(data_dir, "daily_sales"))
+    stream = streaming.sales_stream(spark, _any_layout(data_dir, "daily_sales"))
     streaming.stream_hierarchical_means(stream, f"{folder}/changes", f"{folder}/checkpoint")
     streaming.hierarchical_means_from_changes(spark, f"{folder}/changes").write.parquet(f"{folder}/means")
     return spark.read.parquet(f"{folder}/means")
@@ -51,6 +57,6 @@ def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         path = f"{folder}/means/level={i}"
         table.write.mode("overwrite").parquet(path)
         stored.append(spark.read.parquet(path))
-    stream = streaming.request_stream(spark, table_path(data_dir, "forecast_requests"))
+    stream = streaming.request_stream(spark, _any_layout(data_dir, "forecast_requests"))
     streaming.stream_forecasts(stream, stored, f"{folder}/forecasts", f"{folder}/checkpoint")
     return streaming.read_forecasts(spark, f"{folder}/forecasts")
