@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import work_path
 from shelfcast.sources.tables import table_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -17,6 +18,17 @@ def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str)
     return spark.read.parquet(table_path(data_dir, table)).select(*columns)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written as a table in the session's shared folder and read from there.
+
+    This cuts lineage as a checkpoint does, but takes less disk, and later
+    steps read only the columns that they use.
+    """
+    path = work_path(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it.
 

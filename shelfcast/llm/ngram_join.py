@@ -35,15 +35,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import read_columns
+from shelfcast.llm.columns import read_columns, stored
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.shingles import as_bytes, shingle_set, word_hashes
 from shelfcast.operators.dims import broadcast_if_small
-from shelfcast.session import checkpoint_root
 
-# Shingles are counted in so many buckets: a table of 1 MB at any input size.
-BUCKET_BITS = 18
-CHUNK = 1 << 12
+# Shingles are counted in so many buckets: a table of 16 MB at any input size.
+BUCKET_BITS = 22
+CHUNK_BITS = 16
+COUNTS = "chunk int, places binary, counts binary"
 MAPS = ("m0", "m1", "m2", "m3")
 WIDE_BITS = 1 << 12
 
@@ -56,16 +56,23 @@ def _batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[lis
             yield part.column(0).to_pylist(), [shingle_set(w, size) for w in word_hashes(as_bytes(part.column(1)))]
 
 
+def _chunks(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Rows of COUNTS: of each chunk of buckets, those that were hit and how often."""
+    places = [np.flatnonzero(t) for t in totals.values()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(totals), pa.int32()), pa.array([p.astype(np.uint16).tobytes() for p in places], pa.binary()),
+         pa.array([t[p].tobytes() for t, p in zip(totals.values(), places)], pa.binary())],
+        ["chunk", "places", "counts"],
+    )
+
+
 def _count_shingles(size: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for _, sets in _batches(batches, size):
-            total += np.bincount(np.concatenate(sets) >> np.uint64(64 - BUCKET_BITS), minlength=len(total))
-        parts = total.reshape(-1, CHUNK)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
-            ["chunk", "counts"],
-        )
+            places, hits = np.unique(np.concatenate(sets) >> np.uint64(64 - BUCKET_BITS), return_counts=True)
+            total[places] += hits
+        yield _chunks(dict(enumerate(total.reshape(-1, 1 << CHUNK_BITS))))
 
     return count
 
@@ -73,44 +80,46 @@ def _count_shingles(size: int) -> Callable:
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for chunk, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            totals[chunk] = totals.get(chunk, 0) + np.frombuffer(counts, np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
-        ["chunk", "counts"],
-    )
+        for chunk, places, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            total = totals.setdefault(chunk, np.zeros(1 << CHUNK_BITS, np.int64))
+            total[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.int64)
+    yield _chunks(totals)
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How many sets of the documents (id, text) hold a shingle of each bucket; a table of fixed size."""
-    schema = "chunk int, counts binary"
-    parts = docs.mapInArrow(_count_shingles(size), schema)
-    totals = parts.repartition("chunk").mapInArrow(_add_counts, schema).collect()
-    found = np.zeros(1 << BUCKET_BITS, np.int64)
-    for r in totals:
-        found[r["chunk"] * CHUNK : (r["chunk"] + 1) * CHUNK] = np.frombuffer(r["counts"], np.int64)
-    return found
+    parts = docs.mapInArrow(_count_shingles(size), COUNTS)
+    found = np.zeros((1 << BUCKET_BITS - CHUNK_BITS, 1 << CHUNK_BITS), np.int64)
+    for r in parts.repartition("chunk").mapInArrow(_add_counts, COUNTS).collect():
+        found[r["chunk"], np.frombuffer(r["places"], np.uint16)] = np.frombuffer(r["counts"], np.int64)
+    # Beyond 24 bits, frequent is frequent.
+    return np.minimum(found.ravel(), (1 << 24) - 1).astype(np.uint32)
+
+
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
 def _describe(size: int, percent: int, counts) -> Callable:
-    """Per document: size of its set, its digest, its prefix rarest first, and its parity map."""
+    """Per document: size of its set, its digest, its prefix rarest first, the prefix's digest, and its parity maps."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = np.minimum(counts.value, (1 << 24) - 1).astype(np.uint64) << np.uint64(40)
+        frequency = counts.value
         for ids, sets in _batches(batches, size):
             digests, prefixes, wide = [], [], np.zeros((len(sets), WIDE_BITS), bool)
             for k, found in enumerate(sets):
                 n = len(found)
-                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                order = np.sort(frequency[found >> np.uint64(64 - BUCKET_BITS)] | (found >> np.uint64(24)))
-                prefixes.append(order[: n + 1 + (-n * percent) // 100].view(np.int64) if n else [])
+                digests.append(_digest(found))
+                often = frequency[found >> np.uint64(64 - BUCKET_BITS)].astype(np.uint64)
+                order = np.sort(often << np.uint64(40) | (found >> np.uint64(24)))
+                prefixes.append(order[: n + 1 + (-n * percent) // 100 if n else 0].view(np.int64))
                 wide[k] = np.bincount(found & np.uint64(WIDE_BITS - 1), minlength=WIDE_BITS) & 1
             # Each bit of the small map is the parity of those of the wide one that fold onto it.
             words = np.packbits(wide.reshape(len(sets), -1, 256).sum(axis=1) & 1, axis=1).view(np.int64)
             wide = np.packbits(wide, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(list(wide), pa.list_(pa.int64())), *(pa.array(words[:, i]) for i in range(4))],
-                ["id", "n", "digest", "prefix", "wide", *MAPS],
+                 pa.array([_digest(p) for p in prefixes], pa.binary()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(list(wide), pa.list_(pa.int64())), *(pa.array(words[:, i]) for i in range(4))],
+                ["id", "n", "digest", "start", "prefix", "wide", *MAPS],
             )
 
     return describe
@@ -137,18 +146,21 @@ def _verified(docs: DataFrame, maps: DataFrame, pairs: DataFrame, size: int, per
 
     ``maps`` has each ``member`` with its size ``n`` and its map ``wide``.
     """
-    one, other = (maps.select(F.col("member").alias(x), F.struct("n", "wide").alias(f"of_{x}")) for x in "ab")
     differing = F.aggregate(
         F.zip_with("of_a.wide", "of_b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
     )
-    pairs = pairs.distinct().join(one, "a").join(other, "b")
-    pairs = pairs.where(_can_link(differing, F.col("of_a.n") + F.col("of_b.n"), percent)).select("a", "b").checkpoint()
+    pairs = stored(pairs.distinct())
+    ids = broadcast_if_small(pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct())
+    maps = stored(maps.join(ids, "member", "left_semi"))
+    one, other = (maps.select(F.col("member").alias(x), F.struct("n", "wide").alias(f"of_{x}")) for x in "ab")
+    pairs = pairs.join(one, "a").join(other, "b")
+    pairs = pairs.where(_can_link(differing, F.col("of_a.n") + F.col("of_b.n"), percent)).select("a", "b").transform(stored)
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = docs.join(broadcast_if_small(ids), "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>")
     one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     joined = pairs.join(one, "a").join(other, "b")
-    return joined.where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b").checkpoint()
+    return joined.where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b").transform(stored)
 
 
 def similar_groups(
@@ -161,26 +173,29 @@ def similar_groups(
     reached over links, the document's own included.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     counts = spark.sparkContext.broadcast(shingle_counts(docs, size))
     described = docs.mapInArrow(
         _describe(size, percent, counts),
-        "id long, n long, digest binary, prefix array<long>, wide array<long>, " + ", ".join(f"{m} long" for m in MAPS),
-    ).checkpoint()
+        "id long, n long, digest binary, start binary, prefix array<long>, wide array<long>, " + ", ".join(f"{m} long" for m in MAPS),
+    ).transform(stored)
 
     # Documents with equal sets are one member, under their smallest id.
     sets = described.where("n > 0 AND id IS NOT NULL").groupBy("n", "digest").agg(
-        F.min("id").alias("member"), *(F.first(c).alias(c) for c in ("prefix", "wide", *MAPS))
-    ).checkpoint()
-    maps = sets.select("member", "n", "wide")
-    groups = sets.groupBy("n", "prefix").agg(F.min("member").alias("group"))
-    members = sets.join(groups, ["n", "prefix"]).select("group", "member", "n", *MAPS).checkpoint()
-    listed = groups.select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
-    shared = listed.groupBy("shingle").agg(
-        F.count("*").alias("groups"), F.min(F.struct("place", "group", "n")).alias("first")
-    ).where("groups > 1").select("shingle", "first")
-    listed = listed.join(shared, "shingle").checkpoint()
+        F.min("id").alias("member"), *(F.first(c).alias(c) for c in ("start", *MAPS))
+    ).transform(stored)
+    maps = described.select(F.col("id").alias("member"), "n", "wide")
+    groups = sets.groupBy("n", "start").agg(F.min("member").alias("group"))
+    members = sets.join(groups, ["n", "start"]).select("group", "member", "n", *MAPS).transform(stored)
+    # Most shingles of a prefix occur in one group only, so they are counted by themselves first.
+    firsts = broadcast_if_small(members.where("group = member").select(F.col("group").alias("id")))
+    listed = described.join(firsts, "id", "left_semi").select(
+        F.col("id").alias("group"), "n", F.posexplode("prefix").alias("place", "shingle")
+    )
+    shared = listed.groupBy("shingle").count().where("count > 1").select("shingle")
+    listed = listed.join(shared.hint("shuffle_hash"), "shingle").transform(stored)
+    leaders = listed.groupBy("shingle").agg(F.min(F.struct("place", "group", "n")).alias("first"))
+    listed = listed.join(leaders, "shingle").transform(stored)
 
     def near(x: str, y: str) -> Column:
         """Whether members (or groups) x and y have maps close enough for their sizes."""
@@ -207,19 +222,19 @@ def similar_groups(
         found = components.select(F.col("node").alias(node), F.col("component").alias("_found"))
         return frame.join(found, node, "left").withColumn(name, F.coalesce("_found", node)).drop("_found")
 
-    members = labelled(members, "member", connected_components(links), "component").checkpoint()
+    members = labelled(members, "member", connected_components(links), "component").transform(stored)
     # A bit that is set in "all" or missing in "any" is the same in every member of a group.
     spread = members.groupBy("group").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         *(f(m).alias(f"{k}_{m}") for m in MAPS for k, f in (("all", F.bit_and), ("any", F.bit_or))),
-    ).checkpoint()
+    ).transform(stored)
     lows = spread.select("group", "low", "high")
     main = lows.select(F.col("group").alias("lead"), F.col("low").alias("main"))
     placed = listed.join(lows, "group").join(main, F.col("first.group") == F.col("lead"))
     placed = placed.select("shingle", "place", "n", "group", (F.col("low").eqNullSafe(F.col("main")) & (F.col("high") == F.col("main"))).alias("is_main"))
     # Shingles whose groups all belong to one component have nothing left to join.
     open_shingles = placed.where("NOT is_main").select("shingle").distinct()
-    listed = placed.join(open_shingles, "shingle", "left_semi").join(spread, "group").checkpoint()
+    listed = placed.join(open_shingles, "shingle", "left_semi").join(spread, "group").transform(stored)
     minor = listed.where("NOT is_main").alias("x")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     # Bits that are set in all members on one side and in none on the other.
@@ -258,7 +273,7 @@ def keep_one_of_each(
 ) -> DataFrame:
     """``docs`` without those that are similar to one with a smaller id, directly or over others."""
     found = similar_groups(docs, size, percent, id_col, text_col)
-    extra = found.where(F.col(id_col) != F.col("component_id")).select(id_col).checkpoint()
+    extra = found.where(F.col(id_col) != F.col("component_id")).select(id_col).transform(stored)
     return docs.join(broadcast_if_small(extra), id_col, "left_anti")
 
 
