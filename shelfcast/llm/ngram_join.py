@@ -144,20 +144,23 @@ def _can_link(differing: Column, sizes: Column, percent: int) -> Column:
 def _verified(docs: DataFrame, maps: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of members whose whole sets are similar enough.
 
-    ``maps`` has each ``member`` with its size ``n`` and its map ``wide``.
+    ``maps`` has each ``id`` with its size ``n`` and its map ``wide``.  Whole sets
+    of each column travel once, so the column with fewer different ids is best ``b``.
     """
     differing = F.aggregate(
         F.zip_with("of_a.wide", "of_b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
     )
+    def side(frame: DataFrame, x: str) -> DataFrame:
+        """The rows of ``frame`` (``id``) that pairs name in column ``x``."""
+        return frame.join(broadcast_if_small(pairs.select(F.col(x).alias("id")).distinct()), "id", "left_semi")
+
     pairs = stored(pairs.distinct())
-    ids = broadcast_if_small(pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct())
-    maps = stored(maps.join(ids, "member", "left_semi"))
-    one, other = (maps.select(F.col("member").alias(x), F.struct("n", "wide").alias(f"of_{x}")) for x in "ab")
+    one, other = (side(maps, x).select(F.col("id").alias(x), F.struct("n", "wide").alias(f"of_{x}")) for x in "ab")
     pairs = pairs.join(one, "a").join(other, "b")
     pairs = pairs.where(_can_link(differing, F.col("of_a.n") + F.col("of_b.n"), percent)).select("a", "b").transform(stored)
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = docs.join(broadcast_if_small(ids), "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>")
-    one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    one, other = (
+        side(docs, x).mapInArrow(_sets(size), "id long, shingles array<long>").toDF(x, f"of_{x}") for x in "ab"
+    )
     both = F.size(F.array_intersect("of_a", "of_b"))
     joined = pairs.join(one, "a").join(other, "b")
     return joined.where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent).select("a", "b").transform(stored)
@@ -184,7 +187,7 @@ def similar_groups(
     sets = described.where("n > 0 AND id IS NOT NULL").groupBy("n", "digest").agg(
         F.min("id").alias("member"), *(F.first(c).alias(c) for c in ("start", *MAPS))
     ).transform(stored)
-    maps = described.select(F.col("id").alias("member"), "n", "wide")
+    maps = described.select("id", "n", "wide")
     groups = sets.groupBy("n", "start").agg(F.min("member").alias("group"))
     members = sets.join(groups, ["n", "start"]).select("group", "member", "n", *MAPS).transform(stored)
     # Most shingles of a prefix occur in one group only, so they are counted by themselves first.
@@ -213,7 +216,7 @@ def similar_groups(
         led.join(members.alias("y"), "group").join(leads, F.col("lead") == F.col("x.member"))
         .where(near("x", "y") & (F.col("x.member") != F.col("y.member")))
         .groupBy("y.member").agg(F.max_by("lead", F.struct("shared", -F.col("lead"))).alias("lead"))
-        .select(F.least("member", "lead").alias("a"), F.greatest("member", "lead").alias("b"))
+        .select(F.col("member").alias("a"), F.col("lead").alias("b"))
     )
     links = _verified(docs, maps, pairs, size, percent)
 
