@@ -28,6 +28,7 @@ named columns are read.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -43,7 +44,7 @@ from shelfcast.operators.dims import broadcast_if_small
 # Shingles are counted in so many buckets: a table of 16 MB at any input size.
 BUCKET_BITS = 22
 CHUNK_BITS = 16
-COUNTS = "chunk int, places binary, counts binary"
+COUNTS = "chunk int, counts binary"
 MAPS = ("m0", "m1", "m2", "m3")
 WIDE_BITS = 1 << 12
 
@@ -57,15 +58,19 @@ def _batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[lis
 
 
 def _chunks(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Rows of COUNTS: of each chunk of buckets, those that were hit and how often."""
-    places = [np.flatnonzero(t) for t in totals.values()]
+    """Rows of COUNTS: chunks of buckets, the low bytes of all counts first, since the others are mostly zero."""
+    planes = [np.minimum(t, (1 << 32) - 1).astype("<u4").view(np.uint8).reshape(-1, 4).T for t in totals.values()]
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(totals), pa.int32()), pa.array([p.astype(np.uint16).tobytes() for p in places], pa.binary()),
-         pa.array([t[p].tobytes() for t, p in zip(totals.values(), places)], pa.binary())],
-        ["chunk", "places", "counts"],
+        [pa.array(list(totals), pa.int32()), pa.array([zlib.compress(p.tobytes(), 1) for p in planes], pa.binary())],
+        ["chunk", "counts"],
     )
 
 
+def _read_chunk(counts: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(counts), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
 def _count_shingles(size: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
@@ -80,9 +85,8 @@ def _count_shingles(size: int) -> Callable:
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for chunk, places, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            total = totals.setdefault(chunk, np.zeros(1 << CHUNK_BITS, np.int64))
-            total[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.int64)
+        for chunk, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            totals[chunk] = totals.get(chunk, 0) + _read_chunk(counts)
     yield _chunks(totals)
 
 
@@ -91,7 +95,7 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     parts = docs.mapInArrow(_count_shingles(size), COUNTS)
     found = np.zeros((1 << BUCKET_BITS - CHUNK_BITS, 1 << CHUNK_BITS), np.int64)
     for r in parts.repartition("chunk").mapInArrow(_add_counts, COUNTS).collect():
-        found[r["chunk"], np.frombuffer(r["places"], np.uint16)] = np.frombuffer(r["counts"], np.int64)
+        found[r["chunk"]] = _read_chunk(r["counts"])
     # Beyond 24 bits, frequent is frequent.
     return np.minimum(found.ravel(), (1 << 24) - 1).astype(np.uint32)
 
