@@ -192,13 +192,13 @@ def similar_groups(
         F.min("id").alias("member"), *(F.first(c).alias(c) for c in ("start", *MAPS))
     ).transform(stored)
     maps = described.select("id", "n", "wide")
-    groups = sets.groupBy("n", "start").agg(F.min("member").alias("group"))
-    members = sets.join(groups, ["n", "start"]).select("group", "member", "n", *MAPS).transform(stored)
+    # Equal prefixes travel once, with their group.
+    groups = described.where("n > 0 AND id IS NOT NULL").groupBy("n", "start").agg(
+        F.min("id").alias("group"), F.first("prefix").alias("prefix")
+    ).transform(stored)
+    members = sets.join(groups.select("n", "start", "group"), ["n", "start"]).select("group", "member", "n", *MAPS).transform(stored)
+    listed = groups.select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
     # Most shingles of a prefix occur in one group only, so they are counted by themselves first.
-    firsts = broadcast_if_small(members.where("group = member").select(F.col("group").alias("id")))
-    listed = described.join(firsts, "id", "left_semi").select(
-        F.col("id").alias("group"), "n", F.posexplode("prefix").alias("place", "shingle")
-    )
     shared = listed.groupBy("shingle").count().where("count > 1").select("shingle")
     listed = listed.join(shared.hint("shuffle_hash"), "shingle").transform(stored)
     leaders = listed.groupBy("shingle").agg(F.min(F.struct("place", "group", "n")).alias("first"))
