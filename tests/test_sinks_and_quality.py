@@ -116,6 +116,21 @@ def test_merge_keeps_largest_id_and_is_idempotent(spark, scratch):
     assert again == once
 
 
+def test_merge_rewrites_only_months_with_incoming_rows(spark, scratch):
+    rows = [(1, D(2017, 1, 2), 1, "A", 5.0, 0), (2, D(2017, 2, 2), 1, "A", 6.0, 0), (3, None, 1, "A", 7.0, 0)]
+    path = os.path.join(scratch, "latest")
+    quality.merge_latest(spark.createDataFrame(rows, schemas.DAILY_SALES), path)
+    newer = [(8, D(2017, 2, 2), 1, "A", 9.0, 0), (9, D(2017, 3, 1), 1, "A", 1.0, 0)]
+    merged = quality.merge_latest(spark.createDataFrame(newer, schemas.DAILY_SALES), path)
+    assert sorted(tuple(r) for r in merged.collect()) == [rows[0], rows[2], *newer]
+    first, second = (sorted(os.listdir(f"{path}/rows/{v}")) for v in sorted(os.listdir(f"{path}/rows")))
+    months = lambda names: [n for n in names if n.startswith("_month=")]
+    assert months(first) == ["_month=2017-01", "_month=2017-02", "_month=none"]
+    assert months(second) == ["_month=2017-02", "_month=2017-03"]
+    unchanged = quality.merge_latest(spark.createDataFrame([], schemas.DAILY_SALES), path)
+    assert unchanged.count() == 4
+
+
 def test_quantiles_are_family_values_within_rank_tolerance(spark):
     history = common.sales(spark, data_dir("odd"))
     got = {r.family: r for r in prof.sales_quantiles_by_family(history).collect()}
@@ -167,8 +182,10 @@ def test_merge_ignores_a_half_written_version(spark, scratch):
     path = os.path.join(scratch, "latest")
     first = sorted(tuple(r) for r in quality.merge_latest(frame.where("id = 1"), path).collect())
     # a merge that died before committing leaves only its temporary folder behind
-    os.makedirs(os.path.join(path, "version=5", "_temporary", "0"))
-    assert quality.latest_version(spark.read, path) > 5
+    os.makedirs(os.path.join(path, "months", "version=5", "_temporary", "0"))
+    assert quality.latest_version(spark.read, f"{path}/months") > 5
+    # and one that died after its rows but before its index leaves rows that nothing refers to
+    frame.withColumn("_month", F.lit("2017-01")).write.partitionBy("_month").parquet(f"{path}/rows/version=6")
     merged = sorted(tuple(r) for r in quality.merge_latest(frame, path).collect())
     assert first == [rows[0]] and merged == [rows[1]]
 
