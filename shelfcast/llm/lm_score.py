@@ -1,22 +1,23 @@
-"""Score texts with a probabilistic suffix tree learned from the corpus.
-
-A text is its words (A-Z in lower case) and one end.  A token's probability has
-two parts.  The tree predicts its symbol: one of the corpus's commonest words,
-the end, or "another word".  Another word is then drawn by its own frequency in
-the corpus; the words that occur once there give their share to all words that
-don't occur at all, which count as one.
-
-The tree's contexts are the last symbols since the text's start, ``depth`` at
-most.  A longer context is kept only where it is frequent and a
-likelihood-ratio test finds that it predicts the next symbol better than the
-context without its first symbol.  Each kept context smooths its counts with
-the next shorter one's prediction, and a token is scored in the longest kept
-context before it.
-
-Words and runs of symbols are counted over all training texts.  What is sent to
-the workers is bounded: a kept context holds a fixed share of all tokens, and
-of the words' counts only those of the ``CACHED_WORDS`` commonest go along;
-documents look up the others by a join.
+"""Score texts with a probabilistic suffix tree over all words of the corpus.
+
+A text is a start, its words (A-Z in lower case) and one end.  A token is
+predicted from the up to ``depth`` symbols before it.  In a context that ``total``
+tokens follow, ``kinds`` of them distinct, a token seen there ``n`` times has::
+
+    (n - 1 + kinds * shorter) / total
+
+where ``shorter`` is its probability in the context without its first symbol,
+and, without any context, its smoothed frequency.  So what was seen once in a
+context only tells how often something new follows, and needs no entry.
+
+A context is kept where it is frequent and predicts the next token better than
+the shorter one.  Both bounds are absolute, so the tree grows with the corpus.
+
+The logarithm of a text's probability is then a sum of weights: one for each
+word, one for each kept context and one for each run of a kept context and a
+token seen there repeatedly.  The weights are a table.  The commonest are sent to
+the workers; documents look up the others by a join, and a bit table of bounded
+size spares most lookups of what the table lacks.
 
 The result also has the score of the words by smoothed frequency alone, for
 comparison.  Null and empty texts have only an end.
@@ -24,7 +25,7 @@ comparison.  Null and empty texts have only an end.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,160 +34,239 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import read_columns
 from shelfcast.llm.shingles import as_bytes, hash_words, text_blocks
-from shelfcast.session import checkpoint_root
+from shelfcast.session import checkpoint_root, work_path
 
-CACHED_WORDS = 1 << 19
-# A context must precede at least this share of all tokens, and so many of them.
-LEAST_SHARE = 2.0**-16
+CACHED_WEIGHTS = 1 << 20
+# A context must precede at least so many tokens.
 LEAST_COUNT = 20
 # Log-likelihood that a longer context must gain on its training tokens, in nats.
 LEAST_GAIN = 20.0
-# Tokens that the shorter context's prediction counts for.
-SMOOTHING = 4.0
+# What a word that training texts lack counts for.
+UNSEEN = 0.1
 
-# Symbols are bytes above 0; the commonest words take those from FIRST_WORD on.
-START, OTHER, END, FIRST_WORD = 1, 2, 3, 4
-N_SYMBOLS = 255 - FIRST_WORD + 1
+# Hashes of a text's start and end, and what tells a context's key from that of the same symbols as a run.
+START, END, CONTEXT = 0x8F1BBCDC5A827999, 0xCA62C1D66ED9EBA1, 0x243F6A8885A308D3
+MAX_BITS = 1 << 27
+# Counts are passed on when so many keys are held, in batches of the second size.
+HELD_KEYS, BATCH_ROWS = 3_000_000, 1 << 17
 
 
 class Totals:
-    """Sums of counts by 64-bit key, held as sorted arrays and merged when they grow."""
+    """Counts by 64-bit key, each with further columns that the key determines."""
 
     def __init__(self) -> None:
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.parts: list[tuple[np.ndarray, ...]] = []
         self.merged = self.held = 0
 
-    def add(self, keys: np.ndarray) -> None:
-        self.parts.append(np.unique(keys, return_counts=True))
-        self.held += len(self.parts[-1][0])
+    def add(self, keys: np.ndarray, *columns: np.ndarray) -> None:
+        found, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        self.parts.append((found, counts, *(c[first] for c in columns)))
+        self.held += len(found)
         if self.held > 2 * self.merged + 1_000_000:
             self.merge()
 
     def merge(self) -> None:
-        keys, counts = (np.concatenate(x) for x in zip(*self.parts))
-        found, of = np.unique(keys, return_inverse=True)
-        self.parts = [(found, np.bincount(of, weights=counts).astype(np.int64))]
+        keys, counts, *columns = (np.concatenate(x) for x in zip(*self.parts))
+        found, first, of = np.unique(keys, return_index=True, return_inverse=True)
+        self.parts = [(found, np.bincount(of, weights=counts).astype(np.int64), *(c[first] for c in columns))]
         self.merged = self.held = len(found)
 
-    def batches(self, *names: str) -> Iterator[pa.RecordBatch]:
-        if self.parts:
-            self.merge()
-            keys, counts = self.parts[0]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], list(names))
+    def take(self) -> tuple[np.ndarray, ...] | None:
+        """All sums so far; the next ones start at zero."""
+        if not self.parts:
+            return None
+        self.merge()
+        out = self.parts[0]
+        self.__init__()
+        return out
+
+
+def _batches(names: Sequence[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(columns[0]), BATCH_ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at : at + BATCH_ROWS].view(np.int64)) for c in columns], list(names))
+
+
+class Bits:
+    """A set of keys by their highest bits: holds all that were put in, and some others."""
+
+    def __init__(self, keys: DataFrame, n: int):
+        self.shift = 64 - min(MAX_BITS, max(64, 16 * n)).bit_length() + 1
+        place = F.shiftrightunsigned("key", self.shift)
+        one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {self.shift}) & 63 as int))")
+        rows = keys.groupBy(F.shiftrightunsigned(place, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+        self.words = np.zeros(1 << max(0, 64 - self.shift - 6), np.uint64)
+        self.words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        place = keys >> np.uint64(self.shift)
+        return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _hashed(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Blocks of texts: the range of rows, the hash of every word, and the row of each in the block."""
+def _texts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of texts: the range of rows, the symbols of all on end, each symbol's place in its text and its text."""
     texts = as_bytes(column)
     for first, end in text_blocks(texts):
-        block = [t or b"" for t in texts[first:end]]
+        block, rows = [t or b"" for t in texts[first:end]], end - first
         hashes, starts = hash_words(b"\n".join(block))
-        yield first, end, hashes, np.searchsorted(np.cumsum([len(t) + 1 for t in block]), starts, "right")
+        row = np.searchsorted(np.cumsum([len(t) + 1 for t in block]), starts, "right")
+        lengths = np.bincount(row, minlength=rows) + 2
+        begins = np.cumsum(lengths) - lengths
+        symbols = np.empty(lengths.sum(), np.uint64)
+        symbols[begins], symbols[begins + lengths - 1] = START, END
+        symbols[np.arange(len(row)) + 2 * row + 1] = hashes
+        yield first, end, symbols, np.arange(len(symbols)) - np.repeat(begins, lengths), np.repeat(np.arange(rows), lengths)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = Totals()
-    for batch in batches:
-        for *_, hashes, _ in _hashed(batch.column(0)):
-            totals.add(hashes)
-    yield from totals.batches("hash", "n")
-
+def run_keys(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
+    """For 0 to ``depth``: the key of each symbol together with so many before it.
 
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's place in a sorted table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
+    A symbol's hash is rotated by its distance from the last one, so the key of a
+    context and a token is the token's hash XOR the context's key rotated by one.
+    """
+    keys = [symbols]
+    for k in range(1, depth + 1):
+        earlier = np.roll(symbols, k)  # keys that reach back over a text's start are not used
+        keys.append(keys[-1] ^ (earlier << np.uint64(k) | earlier >> np.uint64(64 - k)))
+    return keys
 
 
-def _symbols(hashes: np.ndarray, row: np.ndarray, rows: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols of some texts on end, each with its start and end; each symbol's place in its text and its text."""
-    at, known = _find(common, hashes)
-    lengths = np.bincount(row, minlength=rows) + 2
-    begins = np.cumsum(lengths) - lengths
-    out = np.full(lengths.sum(), OTHER, np.uint64)
-    out[begins], out[begins + lengths - 1] = START, END
-    out[np.arange(len(row)) + 2 * row + 1] = np.where(known, at + FIRST_WORD, OTHER)
-    return out, np.arange(len(out)) - np.repeat(begins, lengths), np.repeat(np.arange(rows), lengths)
+def _rotated(key: str, k: int | str) -> str:
+    return f"(shiftleft({key}, {k}) | shiftrightunsigned({key}, 64 - {k}))"
 
 
-def _runs(symbols: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
-    """Each symbol, as the lowest byte, with up to ``length`` symbols of its text before it, the nearest lowest."""
-    runs = symbols.copy()
-    for k in range(1, length + 1):
-        runs[k:] |= np.where(place[k:] >= k, symbols[:-k], np.uint64(0)) << np.uint64(8 * k)
-    return runs
+def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = Totals()
+    for batch in batches:
+        for _, _, symbols, _, _ in _texts(batch.column(0)):
+            totals.add(symbols)
+            if totals.held > HELD_KEYS:
+                yield from _batches(["key", "n"], *totals.take())
+    if rest := totals.take():
+        yield from _batches(["key", "n"], *rest)
 
 
-def _count_runs(common: np.ndarray, depth: int) -> Callable:
+def _count_runs(lengths: Sequence[int], frequent, known: int) -> Callable:
+    """Count the tokens after contexts of some lengths whose every part of ``known`` symbols is frequent."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = Totals()
+        names, totals = ["length", "context", "oldest", "token", "n"], {k: Totals() for k in lengths}
+
+        def passed_on(k: int) -> Iterator[pa.RecordBatch]:
+            if sums := totals[k].take():
+                _, n, context, oldest, token = sums
+                yield from _batches(names, np.full(len(n), k), context, oldest, token, n)
+
         for batch in batches:
-            for first, end, hashes, row in _hashed(batch.column(0)):
-                symbols, place, _ = _symbols(hashes, row, end - first, common)
-                for k in range(depth + 1):
-                    totals.add(_runs(symbols, place, k)[place >= max(k, 1)])
-        yield from totals.batches("run", "n")
+            for _, _, symbols, place, _ in _texts(batch.column(0)):
+                keys = run_keys(symbols, max(lengths))
+                fits = frequent.value.holds(keys[known - 1])
+                for k in lengths:
+                    at = np.flatnonzero(place >= k)
+                    for j in range(1, k - known + 2):
+                        at = at[fits[at - j]]
+                    totals[k].add(keys[k][at], keys[k - 1][at - 1], symbols[at - k], symbols[at])
+                    if totals[k].held > HELD_KEYS // len(lengths):
+                        yield from passed_on(k)
+        for k in lengths:
+            yield from passed_on(k)
 
     return count
 
 
-class SuffixTree:
-    """Per context length: kept runs with log-probabilities, kept contexts, and the weight they leave to shorter ones."""
-
-    def __init__(self, runs: np.ndarray, counts: np.ndarray, depth: int):
-        self.depth, self.levels = depth, []
-        length = sum(((runs >> np.uint64(8 * k)) > 0).astype(int) for k in range(1, depth + 1))
-        for k in range(depth + 1):
-            at = np.flatnonzero(length == k)
-            at = at[np.argsort(runs[at])]
-            run, n = runs[at], counts[at].astype(float)
-            contexts, of = np.unique(run >> np.uint64(8), return_inverse=True)
-            total = np.bincount(of, weights=n, minlength=len(contexts))
-            shorter = self.log_probability(run, k - 1)
-            log_p = np.log((n + SMOOTHING * np.exp(shorter)) / (total[of] + SMOOTHING))
-            gain = np.bincount(of, weights=n * (log_p - shorter), minlength=len(contexts))
-            kept = (gain >= LEAST_GAIN) | (k == 0)
-            rest = np.log(SMOOTHING / (total[kept] + SMOOTHING))
-            self.levels.append((run[kept[of]], log_p[kept[of]], contexts[kept], rest))
-
-    def log_probability(self, runs: np.ndarray, length: int | None = None) -> np.ndarray:
-        """Of each run's last symbol after those before it, in contexts of at most ``length`` symbols."""
-        total, left = np.zeros(len(runs)), np.arange(len(runs))
-        for k in range(self.depth if length is None else length, -1, -1):
-            known, log_p, contexts, rest = self.levels[k]
-            run = runs[left] & np.uint64((1 << (8 * (k + 1))) - 1)
-            at, kept = _find(contexts, run >> np.uint64(8))
-            # A run with fewer symbols before the last has no context of this length.
-            kept &= (run >> np.uint64(8 * k)) > 0
-            there, found = _find(known, run)
-            found &= kept
-            total[left[found]] += log_p[there[found]]
-            missed = kept & ~found
-            total[left[missed]] += rest[at[missed]]
-            left = left[~found]
-        total[left] -= np.log(255)
-        return total
-
-
-def _score_texts(model) -> Callable:
-    """Per text: tokens, those with a cached count, scores so far, and the words whose counts are still to be looked up."""
+def _stored(rows: DataFrame) -> DataFrame:
+    path = work_path(rows.sparkSession, "suffix-tree")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _count_contexts(training: DataFrame, lengths: Sequence[int], shorter: DataFrame, known: int) -> DataFrame:
+    """Runs that occur repeatedly: ``length``, ``context``, ``run``, the run without its first symbol and ``n``."""
+    frequent = shorter.where(F.col("n") >= LEAST_COUNT).select("key")
+    sent = training.sparkSession.sparkContext.broadcast(Bits(frequent, frequent.count()))
+    rows = training.mapInArrow(
+        _count_runs(lengths, sent, known), "length long, context long, oldest long, token long, n long"
+    ).groupBy("length", "context", "oldest", "token").agg(F.sum("n").alias("n")).where("n > 1")
+    rows = rows.withColumn("run", F.expr(f"token ^ {_rotated('context', 1)}"))
+    return _stored(rows.select(
+        "length", "context", "run", F.expr(f"run ^ {_rotated('oldest', 'cast(length as int)')}").alias("shorter"), "n"
+    ))
+
+
+def _test_contexts(runs: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Per run: ``key``, ``n``, its probability ``p`` and, if its context is kept, ``context``, ``total``, ``kinds`` and ``gain``."""
+    runs = runs.join(shorter.select(F.col("key").alias("shorter"), "p"), "shorter").select("context", "run", "n", "p")
+    totals = shorter.where(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("context"), F.col("n").alias("total"))
+    runs = _stored(runs.join(totals, "context"))
+    # All tokens but the first of each kind are in the repeated runs.
+    kinds = runs.groupBy("context").agg((F.first("total") - F.sum(F.col("n") - 1)).alias("kinds"))
+    gain = F.sum(F.expr("n * ln(((n - 1) / p + kinds) / total)")) + F.expr("(first(kinds) - count(*)) * ln(first(kinds) / first(total))")
+    kept = runs.join(kinds, "context").groupBy("context").agg(F.first("kinds").alias("kinds"), gain.alias("gain"))
+    kept = kept.where(F.col("gain") >= LEAST_GAIN).select("context", "kinds")
+    return _stored(runs.join(kept, "context", "left").select(
+        F.col("run").alias("key"), "n", F.expr("coalesce((n - 1 + kinds * p) / total, p)").alias("p"),
+        "context", "total", "kinds", F.expr("log10(1 + (n - 1) / (kinds * p))").alias("weight"),
+    ))
+
+
+def learn_weights(training: DataFrame, depth: int) -> tuple[DataFrame, int, float]:
+    """The table of ``key``, ``n``, ``word`` and ``weight``; the number of tokens; and the log10 probability of an unseen word.
+
+    ``training`` has one column of texts.  A word's weight is what it adds to an
+    unseen word's; a context's and a run's, what they add to the words'.
+    """
+    symbols = _stored(training.mapInArrow(_count_symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    start = int(np.uint64(START).view(np.int64))
+    tokens, distinct = symbols.where(F.col("key") != start).agg(F.sum("n"), F.count("*")).first()
+    tokens = tokens or 0
+    floor = tokens + UNSEEN * (distinct + 1)
+    level = symbols.withColumn("p", (F.col("n") + UNSEEN) / floor)
+    weights = symbols.where(F.col("key") != start).select(
+        "key", "n", F.lit(True).alias("word"), F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("weight")
+    )
+    # Contexts of one symbol are counted first: the frequent pairs tell which longer ones can be frequent.
+    for known, lengths in ((1, [1]), (2, list(range(2, depth + 1)))):
+        if not tokens or not lengths or lengths[0] > depth:
+            continue
+        counted = _count_contexts(training, lengths, level, known)
+        for length in lengths:
+            level = _test_contexts(counted.where(F.col("length") == length), level)
+            kept = level.where("kinds is not null")
+            tag = F.lit(int(np.uint64(CONTEXT).view(np.int64)))
+            contexts = kept.select("context", "total", "kinds").distinct()
+            weights = weights.unionByName(kept.select("key", "n", F.lit(False).alias("word"), "weight")).unionByName(contexts.select(
+                F.col("context").bitwiseXOR(tag).alias("key"), F.col("total").alias("n"), F.lit(False).alias("word"),
+                F.expr("log10(kinds / total)").alias("weight"),
+            ))
+    return _stored(weights), tokens, float(np.log10(UNSEEN / floor))
+
+
+def _score_texts(model, depth: int) -> Callable:
+    """Per text: tokens, those with a cached weight, sums of cached weights, and the keys that are still to be looked up."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common, hashes, base, own = model.value
+        bits, cached, weight, word = model.value
         for batch in batches:
-            for first, end, found, row in _hashed(batch.column(1)):
-                rows = end - first
-                symbols, place, text = _symbols(found, row, rows, common)
-                predicted = tree.log_probability(_runs(symbols, place, tree.depth)[place > 0]) / np.log(10)
-                at, known = _find(hashes, found)
-                add = lambda which, values: np.bincount(row[which], weights=values, minlength=rows)
-                total = np.bincount(text[place > 0], weights=predicted, minlength=rows) + add(known, own[at[known]])
-                cuts = np.cumsum(add(~known, None))[:-1]
+            for first, end, symbols, place, text in _texts(batch.column(1)):
+                rows, keys = end - first, run_keys(symbols, depth)
+                at = np.flatnonzero(place > 0)
+                asked, of = [symbols[at]], [text[at]]
+                for k in range(1, depth + 1):
+                    at = np.flatnonzero(place >= k)
+                    context = keys[k - 1][at - 1] ^ np.uint64(CONTEXT)
+                    kept = bits.holds(context)
+                    asked += [context[kept], keys[k][at[kept]]]
+                    of += [text[at[kept]]] * 2
+                asked, of = np.concatenate(asked), np.concatenate(of)
+                there = bits.holds(asked)
+                asked, of = asked[there], of[there]
+                found = np.minimum(np.searchsorted(cached, asked), max(len(cached) - 1, 0))
+                known = cached[found] == asked if len(cached) else np.zeros(len(asked), bool)
+                found, whose = found[known], of[known]
+                add = lambda values: np.bincount(whose, weights=values, minlength=rows)
+                order = np.argsort(of[~known], kind="stable")
+                cuts = np.searchsorted(of[~known][order], np.arange(rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, rows), pa.array(np.bincount(row, minlength=rows) + 1),
-                     pa.array(add(known, None)), pa.array(add(known, base[at[known]])), pa.array(total),
-                     pa.array(np.split(found[~known].view(np.int64), cuts), pa.list_(pa.int64()))],
+                    [batch.column(0).slice(first, rows), pa.array(np.bincount(text[place > 0], minlength=rows)),
+                     pa.array(add(word[found]).astype(np.int64)), pa.array(add(weight[found] * word[found])), pa.array(add(weight[found])),
+                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(asked[~known][order].view(np.int64)))],
                     ["id", "n_tokens", "n_known", "base_score", "score", "rare"],
                 )
 
@@ -194,7 +274,7 @@ def _score_texts(model) -> Callable:
 
 
 def score_texts(
-    docs: DataFrame, trains: Column, depth: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, trains: Column, depth: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: ``id_col``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -203,51 +283,31 @@ def score_texts(
     smoothed frequency alone.  ``n_known`` counts the tokens that occur in
     training texts.
     """
-    context = docs.sparkSession.sparkContext
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), trains.alias("trains"))
-    training = docs.where("trains").select("text")
-    words = training.mapInArrow(_count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).checkpoint()
-    n_words, distinct, once = (x or 0 for x in words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first())
-    cached = words.orderBy(F.desc("n"), "hash").limit(CACHED_WORDS).toArrow()
-    hashes, n = cached["hash"].to_numpy().view(np.uint64), cached["n"].to_numpy()
-    common = np.sort(hashes[:N_SYMBOLS])
-
-    runs = (
-        training.mapInArrow(_count_runs(common, depth), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-        .groupBy(F.expr("shiftrightunsigned(run, 8)").alias("context"))
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("run", "n")).alias("next")).checkpoint()
-    )
-    tokens = runs.where("context = 0").agg(F.sum("total")).first()[0] or 0
-    frequent = runs.where(F.col("total") >= max(LEAST_COUNT, tokens * LEAST_SHARE)).select(F.inline("next")).toArrow()
-    tree = SuffixTree(frequent["run"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), depth)
-
-    ends = tokens - n_words
-    floor = tokens + 0.1 * (distinct + int(ends > 0) + 1)
-    # Another word's share among the words that are no symbols, unseen ones included.
-    unseen = once + 1
-    others = max(n_words - int(n[:N_SYMBOLS].sum()), 0) + unseen
-    own = np.where(np.arange(len(n)) < N_SYMBOLS, 0.0, np.log10(n / others))
-    order = np.argsort(hashes)
-    model = context.broadcast((tree, common, hashes[order], np.log10((n + 0.1) / floor)[order], own[order]))
+    weights, tokens, unseen = learn_weights(docs.where("trains").select("text"), depth)
+    cached = weights.orderBy(F.desc("n"), "key").limit(CACHED_WEIGHTS).toArrow()
+    keys = cached["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    model = docs.sparkSession.sparkContext.broadcast((
+        Bits(weights, weights.count()), keys[order], cached["weight"].to_numpy()[order], cached["word"].to_numpy()[order]
+    ))
     kind = docs.schema["id"].dataType.simpleString()
     scored = docs.select("id", "text").mapInArrow(
-        _score_texts(model), f"id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+        _score_texts(model, depth), f"id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
-    rare = scored.select("row", F.explode("rare").alias("hash")).groupBy("row", "hash").agg(F.count("*").alias("times"))
-    looked_up = rare.join(words, "hash", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / floor)).alias("more_base"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(unseen)) / others)).alias("more"),
+    looked_up = scored.select("row", F.explode("rare").alias("key")).join(weights, "key").groupBy("row").agg(
+        F.count_if("word").alias("more_known"),
+        F.sum(F.when(F.col("word"), F.col("weight")).otherwise(0.0)).alias("more_base"),
+        F.sum("weight").alias("more"),
     )
-    of_end = float(np.log10((ends + 0.1) / floor))
+    total = lambda own, more: F.col("n_tokens") * unseen + F.col(own) + F.coalesce(more, F.lit(0.0))
     return scored.join(looked_up, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0)) + of_end).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+        total("base_score", "more_base").alias("base_score"), total("score", "more").alias("score"),
     )
 
 

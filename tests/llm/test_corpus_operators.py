@@ -21,6 +21,7 @@ from shelfcast.llm import (
     toxicity,
     url_filter,
 )
+from shelfcast.llm.shingles import hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, hits int"
 LETTERS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -137,11 +138,32 @@ def test_suffix_tree_beats_word_frequency_on_held_out_text(spark):
     assert lm_score.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_tree_probabilities_of_a_context_sum_to_one():
-    runs = np.array([5, 6, 7, 5 << 8 | 6, 5 << 8 | 7, 6 << 8 | 5], np.uint64)
-    tree = lm_score.SuffixTree(runs, np.array([400, 300, 300, 395, 5, 300]), 1)
-    after = np.array([5 << 8 | x for x in range(1, 256)], np.uint64)
-    assert np.exp(tree.log_probability(after)).sum() == pytest.approx(1, abs=0.02)
+def test_tree_probabilities_of_a_context_sum_to_one(spark):
+    rng = random.Random(6)
+    made = [" ".join(w if w != "alpha" else "alpha beta" for w in rng.choices(LETTERS, k=60)) for _ in range(200)]
+    table, _, unseen = lm_score.learn_weights(frame(spark, made).select("text"), 1)
+    weights = {np.int64(r["key"]).astype(np.uint64): r["weight"] for r in table.collect()}
+    words = np.append(hash_words(" ".join(LETTERS).encode())[0], np.uint64(lm_score.END))
+    context = words[0]
+    runs = [lm_score.run_keys(np.array([context, w], np.uint64), 1)[1][1] for w in words]
+    kept = weights[context ^ np.uint64(lm_score.CONTEXT)]
+    seen = sum(10 ** (unseen + weights[w] + kept + weights.get(r, 0)) for w, r in zip(words, runs))
+    assert seen + 10 ** (unseen + kept) == pytest.approx(1, abs=1e-9)
+
+
+def test_sequences_of_rare_words_are_learned(spark, monkeypatch):
+    rng = random.Random(8)
+    # 3,000 words, each always followed by the same two others.
+    made = [" ".join(f"a{i} b{i} c{i}" for i in rng.choices(range(1000), k=60)) for _ in range(500)]
+    docs = frame(spark, made)
+    got = {r["doc_id"]: r for r in lm_score.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
+    held = [r for i, r in got.items() if i % 5 == 0]
+    assert sum(r["score"] for r in held) > 0.6 * sum(r["base_score"] for r in held)
+    # Weights that are looked up by the join count as much as those that were sent along.
+    monkeypatch.setattr(lm_score, "CACHED_WEIGHTS", 50)
+    for r in lm_score.score_texts(docs, F.col("doc_id") % 5 != 0).collect():
+        same = got[r["doc_id"]]
+        assert (r["n_known"], r["base_score"], r["score"]) == pytest.approx((same["n_known"], same["base_score"], same["score"]))
 
 
 def test_toxicity_on_held_out_labels(spark):
