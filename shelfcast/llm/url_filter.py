@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import ascii_lower, read_columns
+from shelfcast.llm.junk_hosts import is_junk
 from shelfcast.llm.shingles import mix
 from shelfcast.session import checkpoint_root
 
@@ -48,9 +49,6 @@ RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-# Parts of host names that mark advertising, gambling and adult sites.
-LISTED_WORDS = ("spam", "pills", "casino", "porn", "xxx", "viagra", "betting", "escort", "warez", "payday")
-
 
 def url_parts(url: Column) -> Column:
     """A struct of ``host`` and ``path``."""
@@ -166,5 +164,4 @@ def judge_urls(
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the rules, then by whether its host's name marks it as junk."""
-    listed = lambda host: host.rlike("|".join(LISTED_WORDS))
-    return judge_urls(read_columns(spark, data_dir, "pages", "page_id", "url"), listed)
+    return judge_urls(read_columns(spark, data_dir, "pages", "page_id", "url"), is_junk)

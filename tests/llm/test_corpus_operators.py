@@ -234,3 +234,15 @@ def test_cascade_is_exact_and_rules_win(spark):
         ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/fr/", "block"), (None, "allow"), (None, "allow"), (None, "allow"),
     ]
     assert got[3000]["host"] == "a.example.com" and got[3003]["path"] == "" and got[3004]["host"] == ""
+
+
+def test_junk_hosts_that_no_rule_fits_are_blocked(spark, scratch):
+    # Made-up hosts, apart from the known advertising and betting sites.
+    junk = "blog.adult-x.example.net free-bets.example.org m.ads-track.example.org lucky.casino sexy-pics.example.org ad.example.org "
+    junk += "stats.g.doubleclick.net www.bet365.net.example.org cheap-pills.example.net poker24.example.org a.criteo.net:8080 bigsportsbook.example.org"
+    clean = "essex.example.org alphabet.example.org www.govern.ad tibet.example.net adult-education.example.org downloads.example.org "
+    clean += "oilspills.example.org grads.example.net notcriteo.net betty.example.org specialist.example.org roads.example.org"
+    hosts = junk.split() + clean.split()
+    spark.createDataFrame([(i, f"https://{h}/x") for i, h in enumerate(hosts)], "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r["host"]: (r["rule"], r["verdict"]) for r in url_filter.page_verdicts(spark, scratch).collect()}
+    assert got == {h: (None, "block" if h in junk.split() else "allow") for h in hosts}
