@@ -212,3 +212,13 @@ def test_hier_mean_run_logs_its_holdout_score_once(spark, scratch):
     assert (stamp, name, model, lb) == ("20170816T093000Z", "hier_mean", "hierarchical_mean", None)
     assert cv == pytest.approx(score) and path == result.submission_path
     assert sinks.read_forecast(spark, path).count() == tables.forecast_requests.count()
+
+
+def test_whole_logs_are_written_from_all_partitions_and_single_records_as_one_file(spark, scratch):
+    log = f"{scratch}/log"
+    records = spark.range(400).select(F.col("id").cast("string").alias("run_name")).repartition(4)
+    sinks.append_records(records, log)
+    assert len(spark.read.parquet(log).inputFiles()) == 4
+    sinks.append_run(spark, log, {"run_name": "one more"})
+    assert len(spark.read.parquet(log).inputFiles()) == 5
+    assert sinks.read_run_log(spark, log).count() == 401
