@@ -61,6 +61,12 @@ def benchmark_windows(
     )
 
 
+def spread_own_rows(hits: DataFrame) -> DataFrame:
+    """Give the rows without a passage lengths below 0, which fit no window, so that a shuffled join spreads them over all tasks."""
+    spread = -1 - F.pmod(F.hash("id", "text_hash"), F.lit(1 << 30))
+    return hits.withColumn("length", F.when(F.col("start") < 0, spread).otherwise(F.col("length")))
+
+
 def find_passages(
     docs: DataFrame,
     windows: DataFrame,
@@ -105,7 +111,7 @@ def find_passages(
         F.xxhash64(text_col).alias("text_hash"),
         F.get(F.call_function("transform", F.array(words_of(F.col(text_col))), scan), F.lit(0)).alias("scan"),
     )
-    hits = scanned.select("id", "text_hash", "scan.n_words", F.inline("scan.hits"))
+    hits = spread_own_rows(scanned.select("id", "text_hash", "scan.n_words", F.inline("scan.hits")))
     hit = F.col("items").isNotNull()
     by_row = (
         hits.join(broadcast_if_small(windows), ["length", "passage"], "left")

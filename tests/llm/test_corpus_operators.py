@@ -96,6 +96,18 @@ def test_passages_spans_and_removal(spark):
     assert (cut[0], cut[1], cut[3], cut[5]) == ("Start, end.", "a here", None, "")
 
 
+def test_documents_without_passages_are_spread_over_the_join(spark, monkeypatch):
+    windows = decontaminate.benchmark_windows(spark.createDataFrame([(8, "tiny item")], "item_id long, text string"))
+    docs = frame(spark, [*(f"text {i}" for i in range(300)), "a tiny item"])
+    joined = []
+    spread = decontaminate.spread_own_rows
+    monkeypatch.setattr(decontaminate, "spread_own_rows", lambda hits: joined.append(spread(hits)) or joined[-1])
+    monkeypatch.setattr(decontaminate, "MAX_SET", 0)
+    found = decontaminate.find_passages(docs, windows).collect()
+    assert len(found) == 301 and [r["doc_id"] for r in found if r["spans"]] == [300]
+    assert joined[0].where("passage is null").select("length", "passage").distinct().count() > 290
+
+
 def test_quality_counts_match_brute_force(spark, texts):
     lines = ["same line\nsame line\n\n \nother # line $", *texts, "of the of the of the " * 40, "the good text of a page " + " ".join(f"{w}{i}" for i in range(4) for w in LETTERS)]
     judged = quality_rules.judge(frame(spark, lines))
