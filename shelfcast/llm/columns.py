@@ -18,14 +18,14 @@ def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str)
     return spark.read.parquet(table_path(data_dir, table)).select(*columns)
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, **options: str) -> DataFrame:
     """``frame`` written as a table in the session's shared folder and read from there.
 
     This cuts lineage as a checkpoint does, but takes less disk, and later
-    steps read only the columns that they use.
+    steps read only the columns that they use.  ``options`` are those of the Parquet writer.
     """
     path = work_path(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, **options)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
