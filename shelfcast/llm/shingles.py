@@ -30,7 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n - 1 of the base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
@@ -48,7 +48,7 @@ def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(data.lower(), np.uint8)
     edges = np.flatnonzero(np.diff(~SPACE[raw], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    powers, inverse = _powers_up_to(len(raw) + 1)
+    powers, inverse = powers_up_to(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * powers[: len(raw)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
