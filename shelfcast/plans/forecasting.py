@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import evaluate, means
+from shelfcast.operators import evaluate, means, quantiles
 from shelfcast.plans import common
+from shelfcast.session import checkpoint_root
 
 # Default forecast origins of the rolling backtest.
 BACKTEST_ORIGINS = (dt.date(2017, 7, 16), dt.date(2017, 7, 31))
@@ -67,10 +68,28 @@ j AS (
 SELECT *, CASE WHEN mean_sales < 0 THEN 0.0 ELSE mean_sales END AS sales FROM j"""
 
 
-_HOLDOUT_TRAIN = "SELECT * FROM daily_sales WHERE date < DATE '2017-08-01'"
-_HOLDOUT_ROWS = "SELECT * FROM daily_sales WHERE date >= DATE '2017-08-01'"
+def smoothed_sql(train: str, requests: str, keep: str) -> str:
+    """Forecasts ``v`` for each weight ``w``, from the overall mean to ever finer keys; not floored at 0."""
+    keys = (("weekday",), ("family", "weekday"), ("store_nbr", "family"), ("store_nbr", "family", "weekday"),
+            ("store_nbr", "family", "weekday", "onpromotion"))
+    joins = " ".join(
+        f"LEFT JOIN (SELECT {', '.join(k)}, sum(sales) AS s, count(sales) AS n FROM t GROUP BY ALL HAVING count(sales) > 0) "
+        f"k{i} ON {' AND '.join(f'r.{c} = k{i}.{c}' for c in k)}"
+        for i, k in enumerate(keys)
+    )
+    counts = ", ".join(f"k{i}.s AS s{i}, k{i}.n AS n{i}" for i in range(len(keys)))
+    steps = (f"SELECT {keep}, {counts}, w.w, (SELECT avg(sales) FROM t) AS v FROM r {joins} "
+             f"CROSS JOIN (VALUES (0.0::DOUBLE), (1.0), (3.0), (10.0), (30.0), (100.0)) w(w)")
+    for i in range(len(keys)):
+        steps = f"SELECT * REPLACE (CASE WHEN n{i} > 0 THEN (s{i} + w * v) / (n{i} + w) ELSE v END AS v) FROM ({steps}) x{i}"
+    return f"""WITH t AS (SELECT *, isodow(date) - 1 AS weekday FROM ({train}) a),
+r AS (SELECT *, isodow(date) - 1 AS weekday FROM ({requests}) b) {steps}"""
+
+
+HOLDOUT_TRAIN_SQL = "SELECT * FROM daily_sales WHERE date < DATE '2017-08-01'"
+HOLDOUT_ROWS_SQL = "SELECT * FROM daily_sales WHERE date >= DATE '2017-08-01'"
 _HOLDOUT_KEEP = "r.id, r.date, r.store_nbr, r.family, r.sales AS actual"
-_RMSLE = "sqrt(avg(pow(ln(1 + greatest(actual, 0)) - ln(1 + greatest(forecast, 0)), 2)))"
+RMSLE_SQL = "sqrt(avg(pow(ln(1 + greatest(actual, 0)) - ln(1 + greatest(forecast, 0)), 2)))"
 
 # Hierarchical-mean forecast of every requested row, fitted on all sales history.
 HIERARCHICAL_FORECAST_SQL = (
@@ -116,23 +135,23 @@ UNION ALL SELECT 'global', NULL, NULL, avg(sales), count(sales) FROM daily_sales
 # Every holdout row with its actual and its hierarchical forecast from earlier history.
 HOLDOUT_FORECASTS_HIER_SQL = (
     f"SELECT id, date, store_nbr, family, actual, sales AS forecast FROM "
-    f"({_hier_levels_sql(_HOLDOUT_TRAIN, _HOLDOUT_ROWS, _HOLDOUT_KEEP)}) q"
+    f"({_hier_levels_sql(HOLDOUT_TRAIN_SQL, HOLDOUT_ROWS_SQL, _HOLDOUT_KEEP)}) q"
 )
 
 # Holdout RMSLE of the hierarchical forecaster.
 HOLDOUT_SCORE_HIER_SQL = f"""
-SELECT count(*) AS rows, {_RMSLE} AS rmsle
+SELECT count(*) AS rows, {RMSLE_SQL} AS rmsle
 FROM ({HOLDOUT_FORECASTS_HIER_SQL}) s WHERE actual IS NOT NULL"""
 
-_HOLDOUT_FORECASTS_BASELINE_SQL = (
-    f"SELECT id, actual, sales AS forecast FROM "
-    f"({_baseline_sql(_HOLDOUT_TRAIN, _HOLDOUT_ROWS, _HOLDOUT_KEEP)}) q"
+HOLDOUT_FORECASTS_BASELINE_SQL = (
+    f"SELECT id, family, actual, sales AS forecast FROM "
+    f"({_baseline_sql(HOLDOUT_TRAIN_SQL, HOLDOUT_ROWS_SQL, _HOLDOUT_KEEP)}) q"
 )
 
 # Holdout RMSLE of the baseline forecaster.
 HOLDOUT_SCORE_BASELINE_SQL = f"""
-SELECT count(*) AS rows, {_RMSLE} AS rmsle
-FROM ({_HOLDOUT_FORECASTS_BASELINE_SQL}) s WHERE actual IS NOT NULL"""
+SELECT count(*) AS rows, {RMSLE_SQL} AS rmsle
+FROM ({HOLDOUT_FORECASTS_BASELINE_SQL}) s WHERE actual IS NOT NULL"""
 
 # Both holdout scores side by side.
 COMPARE_FORECASTERS_SQL = f"""
@@ -141,12 +160,12 @@ UNION ALL SELECT 'hier_mean', * FROM ({HOLDOUT_SCORE_HIER_SQL}) h"""
 
 # Holdout RMSLE of the hierarchical forecaster per family.
 RMSLE_BY_FAMILY_SQL = f"""
-SELECT family, count(*) AS rows, {_RMSLE} AS rmsle
+SELECT family, count(*) AS rows, {RMSLE_SQL} AS rmsle
 FROM ({HOLDOUT_FORECASTS_HIER_SQL}) s WHERE actual IS NOT NULL GROUP BY family"""
 
 # Holdout RMSLE of the hierarchical forecaster per store.
 RMSLE_BY_STORE_SQL = f"""
-SELECT store_nbr, count(*) AS rows, {_RMSLE} AS rmsle
+SELECT store_nbr, count(*) AS rows, {RMSLE_SQL} AS rmsle
 FROM ({HOLDOUT_FORECASTS_HIER_SQL}) s WHERE actual IS NOT NULL GROUP BY store_nbr"""
 
 
@@ -158,7 +177,7 @@ def _backtest_sql(origin: str) -> str:
     )
     fc = f"SELECT actual, sales AS forecast FROM ({_hier_levels_sql(train, rows, _HOLDOUT_KEEP)}) q"
     return (
-        f"SELECT DATE '{origin}' AS origin, count(*) AS rows, {_RMSLE} AS rmsle "
+        f"SELECT DATE '{origin}' AS origin, count(*) AS rows, {RMSLE_SQL} AS rmsle "
         f"FROM ({fc}) s WHERE actual IS NOT NULL"
     )
 
@@ -175,7 +194,7 @@ def _backtest_baseline_sql(origin: str) -> str:
     )
     fc = f"SELECT actual, sales AS forecast FROM ({_baseline_sql(train, rows, _HOLDOUT_KEEP)}) q"
     return (
-        f"SELECT DATE '{origin}' AS origin, count(*) AS rows, {_RMSLE} AS rmsle "
+        f"SELECT DATE '{origin}' AS origin, count(*) AS rows, {RMSLE_SQL} AS rmsle "
         f"FROM ({fc}) s WHERE actual IS NOT NULL"
     )
 
@@ -183,6 +202,17 @@ def _backtest_baseline_sql(origin: str) -> str:
 # Rolling-origin backtest of the baseline forecaster at the default origins.
 BACKTEST_BASELINE_MEAN_SQL = " UNION ALL ".join(_backtest_baseline_sql(o.isoformat()) for o in BACKTEST_ORIGINS)
 
+# The hierarchical forecast with the range that the middle 80% of its family's holdout errors span.
+FORECAST_INTERVALS_SQL = f"""
+WITH e AS (SELECT family, ln(1 + greatest(actual, 0)) - ln(1 + forecast) AS error
+           FROM ({HOLDOUT_FORECASTS_HIER_SQL}) a WHERE actual IS NOT NULL),
+q AS (SELECT family, quantile_cont(error, 0.1) AS q10, quantile_cont(error, 0.9) AS q90 FROM e GROUP BY family),
+g AS (SELECT quantile_cont(error, 0.1) AS q10, quantile_cont(error, 0.9) AS q90 FROM e)
+SELECT f.id, f.sales, greatest(0, (1 + f.sales) * exp(coalesce(q.q10, g.q10)) - 1) AS low,
+       greatest(0, (1 + f.sales) * exp(coalesce(q.q90, g.q90)) - 1) AS high
+FROM ({HIERARCHICAL_FORECAST_SQL}) f JOIN forecast_requests r ON r.id = f.id
+LEFT JOIN q ON q.family = r.family CROSS JOIN g"""
+
 # Share of each family's requests resolved at each hierarchical level.
 FAMILY_LEVEL_FALLBACK_SHARE_SQL = f"""
 SELECT family, level, count(*) AS rows,
@@ -293,3 +323,11 @@ def family_level_fallback_share(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.join(totals, "family").select(
         "family", "level", F.col("rows").cast("bigint"), (F.col("rows") / F.col("_total")).alias("share")
     )
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hierarchical forecast of every requested row with a low and a high value for planning stock."""
+    checkpoint_root(spark)
+    sales, requests = common.sales(spark, data_dir), common.requests(spark, data_dir)
+    forecast = means.hierarchical_forecast(sales, requests, ("id", "family"))
+    return quantiles.forecast_intervals(forecast, evaluate.holdout_forecasts(sales, means.hierarchical_forecast))

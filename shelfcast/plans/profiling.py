@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import profile, runs
+from shelfcast.operators import events, panel, profile, runs
 from shelfcast.plans import common
 from shelfcast.sources.tables import load_tables as read_inputs
 from shelfcast.sources.tables import table_row_counts
@@ -118,6 +118,36 @@ FROM b JOIN r ON r.run_name = b.run_name AND r.cv_rmsle = b.best_cv_rmsle
 GROUP BY b.run_name, b.runs, b.best_cv_rmsle"""
 
 
+# One row per series and day; names differ by more than case, outer spaces and the encoding of accents.
+CLEAN_DAILY_PANEL_SQL = """
+WITH t AS (SELECT *, upper(trim(nfc_normalize(family))) AS name FROM daily_sales),
+spans AS (SELECT store_nbr, name, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+          FROM t GROUP BY store_nbr, name),
+latest AS (SELECT store_nbr, name, date, id, sales, onpromotion FROM t
+           QUALIFY row_number() OVER (PARTITION BY store_nbr, name, date ORDER BY id DESC) = 1)
+SELECT s.store_nbr, s.name AS family, s.date, l.id IS NOT NULL AS reported, l.id, l.sales, l.onpromotion
+FROM spans s LEFT JOIN latest l ON l.store_nbr = s.store_nbr AND l.name = s.name AND l.date = s.date"""
+
+# Rows far from their series' median on the log scale, copies counted once.
+SALES_OUTLIERS_SQL = """
+WITH x AS (SELECT DISTINCT id, date, store_nbr, family, sales, ln(1 + sales) AS x FROM daily_sales WHERE sales > 0),
+m AS (SELECT *, median(x) OVER (PARTITION BY store_nbr, family) AS m FROM x),
+d AS (SELECT *, median(abs(x - m)) OVER (PARTITION BY store_nbr, family) AS d FROM m)
+SELECT id, date, store_nbr, family, sales, exp(m) - 1 AS typical_sales, (x - m) / (1.4826 * d) AS score
+FROM d WHERE d > 0 AND abs(x - m) > 3.5 * 1.4826 * d"""
+
+# Sales on days with an event in the store's area against ordinary days of the same weekday.
+HOLIDAY_EFFECTS_SQL = """
+WITH s AS (SELECT row_number() OVER () AS r, d.*, isodow(d.date) AS wd, upper(trim(m.state)) AS state, upper(trim(m.city)) AS city
+           FROM daily_sales d LEFT JOIN store_master m ON m.store_nbr = d.store_nbr WHERE d.sales IS NOT NULL),
+e AS (SELECT DISTINCT s.r, h.type, h.locale FROM s JOIN holiday_events h ON h.date = s.date AND h.transferred = FALSE
+      AND (h.locale = 'National' OR (h.locale = 'Regional' AND upper(trim(h.locale_name)) = s.state)
+           OR (h.locale = 'Local' AND upper(trim(h.locale_name)) = s.city))),
+o AS (SELECT store_nbr, family, wd, avg(sales) AS expected FROM s WHERE r NOT IN (SELECT r FROM e) GROUP BY ALL)
+SELECT s.family, e.type, e.locale, count(*) AS rows, avg(s.sales) AS mean_sales, avg(o.expected) AS mean_expected,
+       CASE WHEN avg(o.expected) <> 0 THEN avg(s.sales) / avg(o.expected) END AS lift
+FROM e JOIN s ON s.r = e.r JOIN o ON o.store_nbr = s.store_nbr AND o.family = s.family AND o.wd = s.wd GROUP BY ALL"""
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and date range of history and requests; stores and families in history."""
     return profile.dataset_summary(common.sales(spark, data_dir), common.requests(spark, data_dir))
@@ -198,3 +228,18 @@ def best_run_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_lift_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family: mean sales with and without promotion and the lift between them."""
     return profile.promo_lift_by_family(common.sales(spark, data_dir))
+
+
+def clean_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily series of every store and family, by the families' unified names."""
+    return panel.clean_daily_panel(common.sales(spark, data_dir))
+
+
+def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales figures far from what their store and family usually sell, for review before means are fitted."""
+    return panel.sales_outliers(common.sales(spark, data_dir))
+
+
+def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How events change each family's sales in the stores that they concern."""
+    return events.holiday_effects(common.sales(spark, data_dir), common.stores(spark, data_dir), common.holidays(spark, data_dir))

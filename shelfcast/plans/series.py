@@ -109,12 +109,16 @@ RECURSIVE_FORECAST_SQL = (
     f"({_recursive_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests')}) q"
 )
 
-# Holdout RMSLE of the recursive rolling-mean forecaster started from history before 2017-08-01.
+# Recursive rolling-mean forecasts of the rows from 2017-08-01 on, started from earlier history.
+HOLDOUT_FORECASTS_RECURSIVE_SQL = _recursive_sql(
+    "SELECT * FROM daily_sales WHERE date < DATE '2017-08-01'", "SELECT * FROM daily_sales WHERE date >= DATE '2017-08-01'"
+)
+
+# Their RMSLE.
 HOLDOUT_SCORE_RECURSIVE_MEAN_SQL = f"""
 SELECT count(*) AS rows,
        sqrt(avg(pow(ln(1 + greatest(sales, 0)) - ln(1 + greatest(forecast_sales, 0)), 2))) AS rmsle
-FROM ({_recursive_sql("SELECT * FROM daily_sales WHERE date < DATE '2017-08-01'",
-                      "SELECT * FROM daily_sales WHERE date >= DATE '2017-08-01'")}) q
+FROM ({HOLDOUT_FORECASTS_RECURSIVE_SQL}) q
 WHERE sales IS NOT NULL"""
 
 
