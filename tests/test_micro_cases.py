@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import encode, enrich, evaluate, means, recursive, series
+from shelfcast.operators import encode, enrich, evaluate, events, means, panel, quantiles, recursive, selection, series, smoothing
 from shelfcast.operators import profile as prof
 
 D = dt.date
@@ -299,3 +299,97 @@ def test_promotion_group_with_only_null_sales_falls_to_weekday_mean(spark):
     out = means.hierarchical_forecast_levels(history, reqs)
     assert by_id(out, "level") == {1: 2, 2: 1, 3: 3}
     assert by_id(out, "sales") == {1: pytest.approx(30.0), 2: pytest.approx(2.0), 3: pytest.approx(23.0)}
+
+
+def test_weight_zero_is_the_hierarchical_forecast_and_weights_lean_on_coarser_means(train, requests):
+    got = {r["id"]: r["forecasts"] for r in smoothing.smoothed_forecasts(train, requests, [0.0, 1.0]).collect()}
+    for r in REQUESTS:
+        assert got[r[0]][0] == pytest.approx(r[6])
+    # From the overall mean 20 over Monday (98 in 4 rows), A on Monday (90 in 3), store 1's A (92 in 4),
+    # that on Monday (90 in 3), to no promotion (30 in 2).
+    v = 20.0
+    for s, n in ((98, 4), (90, 3), (92, 4), (90, 3), (30, 2)):
+        v = (s + v) / (n + 1)
+    assert got[101][1] == pytest.approx(v)
+
+
+def test_best_weight_takes_the_smallest_of_equal_scores(spark):
+    assert smoothing.best_weight({0.0: 0.5, 1.0: 0.4 + 5e-10, 3.0: 0.4, 10.0: 0.6}) == 1.0
+    assert smoothing.best_weight({0.0: None, 1.0: None}) == 0.0
+    # Store 1 sold 0 once, all others 9: leaning on the others is right for its next sale of 9.
+    days = [(i, D(2017, 7, 3), i, "A", 0.0 if i == 1 else 9.0, 0) for i in range(1, 30)] + [(99, D(2017, 8, 7), 1, "A", 9.0, 0)]
+    scores = smoothing.score_weights(spark.createDataFrame(days, schemas.DAILY_SALES))
+    assert smoothing.best_weight(scores) == 100.0 and scores[0.0] == pytest.approx(math.log(10))
+
+
+def test_exact_quantiles_of_groups(spark):
+    rows = [("a", float(v)) for v in (5, 1, 4, 2)] + [("b", 7.0), ("c", None)] + [("d", float(i % 100)) for i in range(5000)]
+    frame = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r.g: (r.q0, r.q1) for r in quantiles.group_quantiles(frame, "v", (0.1, 0.5), ("g",)).collect()}
+    assert got == {"a": pytest.approx((1.3, 3.0)), "b": (7.0, 7.0), "d": pytest.approx((9.9, 49.5))}
+
+
+def test_intervals_of_a_family_without_errors_take_all_errors(spark):
+    past = spark.createDataFrame([("a", 1.0, 0.0), ("a", 3.0, 0.0), ("a", None, 0.0)], "family string, actual double, forecast double")
+    forecast = spark.createDataFrame([(1, "a", 0.0), (2, "new", 1.0)], "id long, family string, sales double")
+    got = {r.id: (r.low, r.high) for r in quantiles.forecast_intervals(forecast, past).collect()}
+    step = math.log(2)
+    assert got[1] == pytest.approx((math.exp(1.1 * step) - 1, math.exp(1.9 * step) - 1))
+    assert got[2] == pytest.approx((2 * math.exp(1.1 * step) - 1, 2 * math.exp(1.9 * step) - 1))
+    assert [r.low for r in quantiles.forecast_intervals(forecast, past.limit(0)).collect()] == [None, None]
+
+
+def test_clean_panel_merges_names_and_fills_days(spark):
+    rows = [
+        (1, D(2017, 1, 1), 1, "CAF\u00c9", 1.0, 0), (2, D(2017, 1, 4), 1, "cafe\u0301 ", 2.0, 1), (2, D(2017, 1, 4), 1, "cafe\u0301 ", 2.0, 1),
+        (3, D(2017, 1, 4), 1, "CAF\u00c9", None, 5), (4, D(2017, 1, 2), 2, "CAF\u00c9", 4.0, 0),
+    ]
+    got = sorted(tuple(r) for r in panel.clean_daily_panel(spark.createDataFrame(rows, schemas.DAILY_SALES)).collect())
+    assert got == [
+        (1, "CAF\u00c9", D(2017, 1, 1), True, 1, 1.0, 0), (1, "CAF\u00c9", D(2017, 1, 2), False, None, None, None),
+        (1, "CAF\u00c9", D(2017, 1, 3), False, None, None, None), (1, "CAF\u00c9", D(2017, 1, 4), True, 3, None, 5),
+        (2, "CAF\u00c9", D(2017, 1, 2), True, 4, 4.0, 0),
+    ]
+
+
+def test_outliers_of_even_and_odd_series(spark):
+    def sold(store, values):
+        return [(100 * store + i, D(2017, 1, 1 + i), store, "A", math.expm1(v), 0) for i, v in enumerate(values)]
+
+    # Odd: median 3, median distance 1. Even: median 2.5, median distance 1. Flat: distance 0.
+    rows = sold(1, [1, 2, 3, 4, 30]) + sold(2, [1, 2, 3, 40]) + sold(3, [1, 1, 1, 9]) + [(900, D(2017, 1, 1), 1, "A", None, 0), (901, D(2017, 1, 2), 1, "A", -3.0, 0)]
+    copies = [rows[0]] * 5
+    got = {r.id: (r.typical_sales, r.score) for r in panel.sales_outliers(spark.createDataFrame(rows + copies, schemas.DAILY_SALES)).collect()}
+    assert got == {104: pytest.approx((math.expm1(3), 27 / 1.4826)), 203: pytest.approx((math.expm1(2.5), 37.5 / 1.4826))}
+
+
+def test_events_count_once_where_they_apply(spark):
+    monday = [D(2017, 1, 2), D(2017, 1, 9), D(2017, 1, 16), D(2017, 1, 23)]
+    sales = [(i, d, store, "A", 10.0 * (i + 1), 0) for store in (1, 2, 9) for i, d in enumerate(monday)]
+    stores = [(1, " Quito", "Pichincha", "A", 1), (2, None, "GUAYAS ", "A", 1)]
+    holidays = [
+        (monday[0], "Holiday", "National", "Ecuador", "x", False), (monday[0], "Holiday", "National", "Ecuador", "y", False),
+        (monday[1], "Event", "Local", "quito", "x", False), (monday[2], "Holiday", "Regional", "Guayas", "x", False),
+        (monday[3], "Event", "National", "Ecuador", "x", True), (monday[3], "Event", "National", "Ecuador", "x", None),
+    ]
+    effects = events.holiday_effects(
+        spark.createDataFrame(sales, schemas.DAILY_SALES), spark.createDataFrame(stores, schemas.STORE_MASTER),
+        spark.createDataFrame(holidays, schemas.HOLIDAY_EVENTS),
+    )
+    # Ordinary Mondays: store 1 sold 30 and 40, store 2 20 and 40, the unknown store 20, 30 and 40.
+    got = {(r.type, r.locale): (r.rows, r.mean_sales, r.mean_expected) for r in effects.collect()}
+    assert got == {
+        ("Holiday", "National"): (3, 10.0, pytest.approx(95 / 3)), ("Event", "Local"): (1, 20.0, 35.0), ("Holiday", "Regional"): (1, 30.0, 30.0),
+    }
+
+
+def test_equally_good_models_and_families_without_scores_take_the_first(spark):
+    scores = spark.createDataFrame(
+        [("a", 4, [4.0, 1.0, 1.0]), ("b", 1, [2.0, 2.0, 2.0]), ("c", 1, [3.0, 2.0, 0.5])], "family string, rows long, errors array<double>"
+    )
+    chosen = selection.choose_by_family(scores)
+    assert {r.family: (r.model, r.error) for r in chosen.collect()} == {"a": ("baseline_mean", 1.0), "b": ("hier_mean", 2.0), "c": ("recursive_mean", 0.5)}
+    history = spark.createDataFrame([(1, D(2017, 7, 3), 1, "c", 6.0, 0), (2, D(2017, 7, 4), 1, "c", 2.0, 0)], schemas.DAILY_SALES)
+    requests = spark.createDataFrame([(10, D(2017, 8, 1), 1, "c", 0), (11, D(2017, 8, 7), 1, "new", 0)], schemas.FORECAST_REQUESTS)
+    got = {tuple(r) for r in selection.forecast_by_choice(history, requests, chosen).collect()}
+    assert got == {(10, "c", "recursive_mean", 4.0), (11, "new", "hier_mean", 6.0)}

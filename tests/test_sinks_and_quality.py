@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from shelfcast import schemas
-from shelfcast.operators import means, quality
+from shelfcast.operators import evaluate, means, quality
 from shelfcast.operators import profile as prof
-from shelfcast.plans import common
+from shelfcast.plans import common, jobs
 from shelfcast.sources import sinks
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import load_tables, read_table
 
 D = dt.date
 
@@ -222,3 +222,25 @@ def test_whole_logs_are_written_from_all_partitions_and_single_records_as_one_fi
     sinks.append_run(spark, log, {"run_name": "one more"})
     assert len(spark.read.parquet(log).inputFiles()) == 5
     assert sinks.read_run_log(spark, log).count() == 401
+
+
+def test_copied_log_keeps_nan_scores(spark, scratch):
+    folder = os.path.join(scratch, "tables")
+    runs = [("20170816T093000Z", "a", "m", float("nan"), None, "p", None), ("20170816T093000Z", "b", "m", None, 0.5, "p", "n")]
+    spark.createDataFrame(runs, schemas.RUN_LOG).write.parquet(f"{folder}/run_log.parquet")
+    log = jobs._seeded_log(spark, folder, scratch)
+    scores = {r.run_name: r.cv_rmsle for r in sinks.read_run_log(spark, log).collect()}
+    assert np.isnan(scores["a"]) and scores["b"] is None
+
+
+@pytest.mark.parametrize("run", [jobs.run_smoothed_mean, jobs.run_best_model_per_family])
+def test_tuned_runs_write_their_forecast_and_log_their_score(spark, scratch, run):
+    tables, log = load_tables(spark, data_dir("sf0.001")), os.path.join(scratch, "log")
+    sinks.append_run(spark, log, {"timestamp": "20170816T093000Z", "run_name": "earlier"})
+    result, _ = run(tables, os.path.join(scratch, "forecasts"), log)
+    assert sinks.read_forecast(spark, result.submission_path).count() == tables.forecast_requests.count()
+    rows = {r.run_name: r for r in sinks.read_run_log(spark, log).collect()}
+    record = rows.pop(result.record["run_name"])
+    assert set(rows) == {"earlier"} and record.lb_rmsle is None and record.submission_path == result.submission_path
+    # No worse than the hierarchical mean, which is among the candidates of both.
+    assert 0 < record.cv_rmsle <= evaluate.holdout_score(tables.daily_sales, means.hierarchical_forecast).first().rmsle + 1e-9
