@@ -249,10 +249,13 @@ def similar_groups(
         (F.bit_count(p(f"all_{m}").bitwiseAND(F.bitwise_not(q(f"any_{m}")))) for m in MAPS for p, q in ((x, y), (y, x))),
         F.lit(0),
     )
+    # If this is the first shingle that both prefixes share, all before it are in one set only, and
+    # so is what one set has more of after it.
+    before = x("place") + y("place") + F.abs((x("n") - x("place")) - (y("n") - y("place")))
     group_pairs = minor.join(listed.alias("y"), "shingle").where(
         (y("is_main") | (x("group") < y("group")))
         & ((x("low") != x("high")) | (y("low") != y("high")) | (x("low") != y("low")))
-        & _can_link(x("place") + y("place"), x("n") + y("n"), percent)
+        & _can_link(before, x("n") + y("n"), percent)
         & _can_link(apart, x("n") + y("n"), percent)
     ).select(x("group").alias("g"), y("group").alias("h"))
     mixed = spread.where("low <> high").select("group", "group")
