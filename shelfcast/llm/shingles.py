@@ -16,7 +16,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 # Text is hashed in blocks of about so many bytes, to bound the memory of the prefix sums.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1 << 62, 1 << 63, 256, dtype=np.uint64)
