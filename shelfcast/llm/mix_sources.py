@@ -4,7 +4,8 @@ Weights hang on a tree with one level per column, for instance domain, language
 and source.  A budget of tokens is split from the root down: each node's
 children get shares by their weights, but none more than its documents can give
 in ``max_epochs`` passes.  What one child cannot fill goes to its siblings, and
-only what all of them cannot fill is left to the node's own siblings.
+only what all of them cannot fill is left to the node's own siblings.  The tree
+is a table, shared out level by level, so it may have any number of leaves.
 
 Each leaf then takes its documents in a random order set by ``seed`` and the
 pass: whole passes first, then the longest start of the next one that fits the
@@ -13,62 +14,76 @@ rest of its budget.  No leaf is sorted as a whole, however large: sums over
 that slice is put in order.
 
 A token counts as four bytes of UTF-8 unless a column says otherwise.  Nulls in
-a level's column are a value of their own; null texts have no tokens.  Equal
-rows are documents of their own and may be told apart by either being taken.
+a level's column are a value of their own; null texts have no tokens.  Rows may
+share an id: order goes by id and text.  Rows equal in both are documents of
+their own, and any of them may be taken.  Other columns may have any type.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import read_columns
+from shelfcast.operators.dims import broadcast_if_small
 from shelfcast.session import checkpoint_root
 
 CELLS = 4096
-# Combinations of the levels' values; their sums are gathered on the Spark driver.
-MAX_LEAVES = 100_000
-
-Path = tuple[str | None, ...]
-
-
-def share_out(budget: float, weights: Mapping[str | None, float], limits: Mapping[str | None, float]) -> dict:
-    """Split ``budget`` by ``weights``; what goes over a child's limit is split among the others."""
-    shares, left = dict.fromkeys(weights, 0.0), dict(weights)
-    while left and budget > 1e-9:
-        total = sum(left.values())
-        if not total:
-            break
-        full = [c for c, w in left.items() if budget * w / total >= limits[c]]
-        if not full:
-            return shares | {c: budget * w / total for c, w in left.items()}
-        for c in full:
-            shares[c] = limits[c]
-            budget -= limits[c]
-            del left[c]
-    return shares
-
-
-def leaf_budgets(
-    available: Mapping[Path, float], weights: Sequence[Mapping[str, float]], budget: float, max_epochs: int
-) -> dict[Path, float]:
-    """Tokens to take from each leaf.  ``weights`` has a table per level; a value it lacks weighs 1."""
-    limits: dict[Path, float] = defaultdict(float)
-    children: dict[Path, set[Path]] = defaultdict(set)
-    for leaf, tokens in available.items():
-        for depth in range(len(leaf) + 1):
-            limits[leaf[:depth]] += tokens * max_epochs
-            if depth:
-                children[leaf[: depth - 1]].add(leaf[:depth])
-    budgets: dict[Path, float] = {(): min(budget, limits[()])}
-    for depth, table in enumerate(weights):
-        for node in [n for n in budgets if len(n) == depth]:
-            below = sorted(children[node], key=str)
-            budgets |= share_out(budgets[node], {c: table.get(c[-1], 1.0) for c in below}, limits)
-    return {leaf: budgets.get(leaf, 0.0) for leaf in available}
+
+
+def _same(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
+    """Null-safe equality of ``names`` with the columns of ``right`` that have an underscore in front."""
+    return reduce(Column.__and__, (left[n].eqNullSafe(right[f"_{n}"]) for n in names), F.lit(True))
+
+
+def _marked(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    return frame.withColumnsRenamed({n: f"_{n}" for n in names})
+
+
+def share_out(children: DataFrame, parents: DataFrame, above: Sequence[str]) -> DataFrame:
+    """Split each parent's ``budget`` among its children by ``weight``; what goes over a child's ``limit`` goes to the others.
+
+    A child gets its weight times its parent's level, its limit at most.  The
+    level rises from zero: what the children that are full leave over, by the
+    weight of the others, until no more of them become full.  Each round is one
+    aggregate, so a parent may have any number of children.
+    """
+    full = F.col("limit") <= F.col("level") * F.col("weight")
+    levels, n_full = _marked(parents, above).withColumn("level", F.lit(0.0)), -1
+    while True:
+        found = children.join(broadcast_if_small(levels), _same(children, levels, above))
+        left = F.first("budget") - F.sum(F.when(full, F.col("limit")).otherwise(0.0))
+        weight = F.sum(F.when(full, 0.0).otherwise(F.col("weight")))
+        raised = found.groupBy(*(f"_{n}" for n in above)).agg(
+            F.first("budget").alias("budget"), F.count_if(full).alias("n_full"),
+            F.greatest(F.first("level"), F.when(weight > 0, left / weight)).alias("level"),
+        ).checkpoint()
+        before, n_full = n_full, raised.agg(F.sum("n_full")).first()[0]
+        if n_full is None or n_full == before:
+            shares = found.withColumn("budget", F.least("limit", F.col("level") * F.col("weight")))
+            return shares.select(*children.columns, "budget").checkpoint()
+        levels = raised.drop("n_full")
+
+
+def leaf_budgets(leaves: DataFrame, weights: Sequence[Mapping[str, float]], share: float, max_epochs: int) -> DataFrame:
+    """``leaves`` (a column per level, then ``available``) with ``budget``, the tokens to take from each.
+
+    ``weights`` has a table per level; a value it lacks weighs 1.
+    """
+    names = leaves.columns[:-1]
+    limit = F.sum(F.col("available") * float(max_epochs)).alias("limit")
+    nodes = leaves.agg(F.least(limit, F.sum("available") * share).alias("budget"))
+    for depth, table in enumerate(weights, start=1):
+        value = F.col(names[depth - 1])
+        known = F.create_map(*(F.lit(x) for pair in table.items() for x in pair)) if table else None
+        weight = F.lit(1.0) if known is None else F.coalesce(known[value].cast("double"), F.lit(1.0))
+        children = leaves.groupBy(*names[:depth]).agg(limit).withColumn("weight", weight).checkpoint()
+        nodes = share_out(children, nodes, names[: depth - 1]).select(*names[:depth], "budget")
+    nodes = _marked(nodes, names)
+    return leaves.join(broadcast_if_small(nodes), _same(leaves, nodes, names)).select(*leaves.columns, "budget")
 
 
 def mix(
@@ -95,20 +110,13 @@ def mix(
         F.struct("*").alias("doc"), *(c.cast("string").alias(n) for n, c in levels.items()), tokens.cast("long").alias("n_tokens")
     )
     # Cells are cut from the order itself: a cell's rows come before those of the next.
-    rank = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.col(f"doc.{id_col}"))
-    sums = rows.groupBy(*names).agg(F.sum("n_tokens").alias("available")).limit(MAX_LEAVES + 1).collect()
-    if len(sums) > MAX_LEAVES:
-        raise ValueError(f"more than {MAX_LEAVES} combinations of {names}")
-    available = {tuple(r[n] for n in names): float(r["available"]) for r in sums}
-    budgets = leaf_budgets(available, weights, share * sum(available.values()), max_epochs)
-    plan = [
-        (*leaf, passes := int(budgets[leaf] // tokens) if tokens else max_epochs, int(budgets[leaf] - passes * tokens))
-        for leaf, tokens in available.items()
-    ]
-    schema = ", ".join([*(f"_{n} string" for n in names), "passes int", "rest long"])
-    plan = docs.sparkSession.createDataFrame(plan, schema)
-    same_leaf = [rows[n].eqNullSafe(plan[f"_{n}"]) for n in names]
-    ranked = rows.join(F.broadcast(plan), same_leaf).drop(*(f"_{n}" for n in names)).withColumn("rank", rank(F.col("passes")))
+    rank = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.col(f"doc.{id_col}"), F.col(f"doc.{text_col}"))
+    leaves = rows.groupBy(*names).agg(F.sum("n_tokens").alias("available")).checkpoint()
+    passes = F.when(F.col("available") > 0, F.floor(F.col("budget") / F.col("available"))).otherwise(max_epochs).cast("int")
+    plan = leaf_budgets(leaves, weights, share, max_epochs).withColumn("passes", passes)
+    rest = F.floor(F.col("budget") - F.col("passes") * F.col("available")).cast("long")
+    plan = _marked(plan.select(*names, "passes", rest.alias("rest")).checkpoint(), names)
+    ranked = rows.join(broadcast_if_small(plan), _same(rows, plan, names)).drop(*(f"_{n}" for n in names)).withColumn("rank", rank(F.col("passes")))
     ranked = ranked.withColumn("cell", F.shiftright("rank", 64 - CELLS.bit_length() + 1))
 
     up_to = Window.partitionBy(*names).orderBy("cell")
@@ -117,13 +125,11 @@ def mix(
         cells.withColumn("upto", F.sum("held").over(up_to)).where("upto > rest")
         .groupBy(*names).agg(F.min(F.struct("cell", (F.col("upto") - F.col("held")).alias("before"))).alias("end"))
     )
-    ends = ends.select(*(F.col(n).alias(f"_{n}") for n in names), "end").checkpoint()
-    placed = ranked.join(F.broadcast(ends), [ranked[n].eqNullSafe(ends[f"_{n}"]) for n in names], "left")
+    ends = _marked(ends, names).checkpoint()
+    placed = ranked.join(broadcast_if_small(ends), _same(ranked, ends, names), "left")
     taken = lambda frame, more: frame.select("doc", *names, "n_tokens", (F.col("passes") + more.cast("int")).alias("times"))
     inside = F.coalesce(F.col("cell") == F.col("end.cell"), F.lit(False))
-    running = F.sum("n_tokens").over(
-        Window.partitionBy(*names).orderBy("rank", F.xxhash64("doc")).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    running = F.sum("n_tokens").over(Window.partitionBy(*names).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
     last = placed.where(inside).withColumn("running", running)
     chosen = taken(placed.where(~inside), F.coalesce(F.col("cell") < F.col("end.cell"), F.col("rest") > 0)).union(
         taken(last, F.col("end.before") + F.col("running") <= F.col("rest"))

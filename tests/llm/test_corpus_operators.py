@@ -191,10 +191,46 @@ def test_toxicity_on_held_out_labels(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).count() == 402
 
 
-def test_budgets_go_to_siblings_first():
-    available = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "z"): 100.0}
-    got = mix_sources.leaf_budgets(available, [{"a": 0.5, "b": 0.5}, {}], 100, 1)
-    assert got == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
+def budgets_of(spark, available, weights, share, max_epochs):
+    leaves = spark.createDataFrame([(*k, v) for k, v in available.items()], "a string, b string, available long")
+    return {(r["a"], r["b"]): r["budget"] for r in mix_sources.leaf_budgets(leaves, weights, share, max_epochs).collect()}
+
+
+def test_budgets_go_to_siblings_first(spark):
+    available = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
+    got = budgets_of(spark, available, [{"a": 0.5, "b": 0.5}, {}], 100 / 210, 1)
+    assert got == pytest.approx({("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50})
+
+
+def filled(budget, weights, limits):
+    """Shares found by bisecting the level to which all children are filled."""
+    low, high = 0.0, 1e12
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (low, level) if sum(min(limits[c], level * w) for c, w in weights.items()) > budget else (level, high)
+    return {c: min(limits[c], low * w) for c, w in weights.items()}
+
+
+def test_budgets_match_levels_found_by_bisection(spark):
+    rng = random.Random(9)
+    for share, epochs in ((0.3, 1), (0.9, 1), (1.7, 2), (5, 2)):
+        available = {(a, f"s{i}"): int(10 ** rng.uniform(0, 5)) for a in ("en", "de", None) for i in range(rng.randint(1, 30))} | {("en", None): 0}
+        tables = [{"en": 0.7, "de": 0.1}, {"s1": 3.0, "s2": 0.25, "s3": 0.0}]
+        sums = {a: epochs * sum(v for k, v in available.items() if k[0] == a) for a in ("en", "de", None)}
+        tops = filled(min(share * sum(available.values()), sum(sums.values())), {a: tables[0].get(a, 1.0) for a in sums}, sums)
+        wanted = {}
+        for a, budget in tops.items():
+            below = {k: epochs * v for k, v in available.items() if k[0] == a}
+            wanted |= filled(budget, {k: tables[1].get(k[1], 1.0) for k in below}, below)
+        assert budgets_of(spark, available, tables, share, epochs) == pytest.approx(wanted, rel=1e-6, abs=1e-6)
+
+
+def test_mixture_of_very_many_sources(spark):
+    # More leaves than are sent to every worker; each source has one text of ten tokens.
+    docs = spark.range(210_000).select(F.col("id").alias("doc_id"), F.lit("x" * 40).alias("text"), F.create_map("id", "id").alias("more"))
+    got = mix_sources.mix(docs, {"origin": F.col("doc_id")}, [{}], share=1.5, max_epochs=2)
+    # Half of a second pass fits no whole text of any source.
+    assert got.agg(F.count("*"), F.countDistinct("doc.doc_id"), F.max("epoch")).first() == (210_000, 210_000, 0)
 
 
 def test_mixture_meets_its_weights(spark, texts):
