@@ -3,14 +3,15 @@
 Both sides become words (runs of ASCII letters, digits and non-ASCII
 characters, A-Z in lower case).  A benchmark item gives one window for each
 run of ``window`` consecutive words; a shorter item that has words is one
-window as a whole.  The hashes of all windows form a set that is shipped with
-the plan: each document's own windows are tested against it where the text is
-read, after a cheaper test of their first three words.  Only the few that
-match leave that scan, as text, and an equality join with the benchmark's
-windows verifies them, so hash collisions do no harm.
+window as a whole.  The hashes of all windows, and of their first three words,
+form a set that is shipped with the plan: each document's own windows are tested
+against it where the text is read.  Only the few that match leave that scan, as
+text, and an equality join with the benchmark's windows verifies them, so hash
+collisions do no harm.
 
-A benchmark with more than ``MAX_SET`` windows gives no set; then every
-window of the documents takes part in the join.  Results are the same.
+The set is a table of bits.  It grows with the benchmark up to ``MAX_BITS``; a
+benchmark of many millions of windows fills it more densely, so more windows
+that only seem to match are left to the join.
 
 Null and empty texts have no words and no hits.  Items with a null id mark
 words as hit but have no name to report.  Each input row gets its own result
@@ -30,8 +31,8 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The same characters before A-Z are put in lower case.
 BETWEEN_RAW_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
-# Window hashes that the plan may carry, 8 bytes each.
-MAX_SET = 100_000
+# Bits for each hash in the set, and in all (8 MB).
+BITS_PER_HASH, MAX_BITS = 64, 1 << 26
 
 # So many words of a window are tested first.
 LEAD = 3
@@ -61,6 +62,19 @@ def benchmark_windows(
     )
 
 
+def hash_set(hashes: DataFrame) -> tuple[str, str]:
+    """SQL for a table of bits of the column ``hash``, and for testing hash ``h`` in the table ``known``."""
+    n = hashes.count()
+    words = 1 << max(0, (min(MAX_BITS, max(64, BITS_PER_HASH * n)) - 1).bit_length() - 6)
+    place = f"cast(h & {words - 1} as int)"
+    bit = "cast(shiftrightunsigned(h, 58) as int)"
+    found = hashes.toDF("h").groupBy(F.expr(place).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
+    table = [0] * words
+    for r in found.collect():
+        table[r["word"]] = r["bits"]
+    return f"cast(split('{','.join(map(str, table))}', ',') as array<bigint>)", f"getbit(get(known, {place}), {bit}) = 1"
+
+
 def spread_own_rows(hits: DataFrame) -> DataFrame:
     """Give the rows without a passage lengths below 0, which fit no window, so that a shuffled join spreads them over all tasks."""
     spread = -1 - F.pmod(F.hash("id", "text_hash"), F.lit(1 << 30))
@@ -82,34 +96,30 @@ def find_passages(
     checkpoint_root(docs.sparkSession)
     windows = windows.checkpoint()
     words = F.split("passage", " ")
-    known = windows.select(
-        "length", F.xxhash64(words).alias("hash"), F.xxhash64(F.slice(words, 1, LEAD)).alias("lead")
-    ).limit(MAX_SET + 1).collect()
+    known, is_known = hash_set(
+        windows.select(F.explode(F.array(F.xxhash64(words), F.xxhash64(F.slice(words, 1, LEAD)))).alias("hash")).distinct()
+    )
     lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())
 
     def candidates(length: int) -> str:
         """SQL for the windows of ``length`` words in the array ``words`` that may be the benchmark's."""
-        starts = f"if(size(words) >= {length}, sequence(1, size(words) - {length - 1}), array())"
-        if len(known) <= MAX_SET:
-            hashes, leads = (
-                ", ".join(f"{x}L" for x in {r[k] for r in known if r["length"] == length}) for k in ("hash", "lead")
-            )
-            lead = ", ".join(f"get(words, i + {k - 1})" for k in range(min(length, LEAD)))
-            starts = (
-                f"filter({starts}, i -> xxhash64(array({lead})) IN ({leads}) "
-                f"AND xxhash64(slice(words, i, {length})) IN ({hashes}))"
-            )
+        lead = ", ".join(f"get(words, i + {k - 1})" for k in range(min(length, LEAD)))
+        starts = (
+            f"filter(if(size(words) >= {length}, sequence(1, size(words) - {length - 1}), array()), "
+            f"i -> exists(array(xxhash64(array({lead}))), h -> {is_known}) "
+            f"AND exists(array(xxhash64(slice(words, i, {length}))), h -> {is_known}))"
+        )
         passage = f"array_join(slice(words, i, {length}), ' ')"
         return f"transform({starts}, i -> struct(i - 1 AS start, {length} AS length, {passage} AS passage))"
 
     # One more element, without a passage, keeps documents that have no hit and counts repeated rows.
     itself = "array(struct(-1 AS start, 0 AS length, string(null) AS passage))"
     hits = f"concat({', '.join([itself, *map(candidates, lengths)])})"
-    scan = F.expr(f"words -> struct(bigint(size(words)) AS n_words, {hits} AS hits)")
+    scan = F.expr(f"(words, known) -> struct(bigint(size(words)) AS n_words, {hits} AS hits)")
     scanned = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("text_hash"),
-        F.get(F.call_function("transform", F.array(words_of(F.col(text_col))), scan), F.lit(0)).alias("scan"),
+        F.get(F.call_function("zip_with", F.array(words_of(F.col(text_col))), F.array(F.expr(known)), scan), F.lit(0)).alias("scan"),
     )
     hits = spread_own_rows(scanned.select("id", "text_hash", "scan.n_words", F.inline("scan.hits")))
     hit = F.col("items").isNotNull()

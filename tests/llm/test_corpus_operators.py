@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -102,12 +104,59 @@ def test_documents_without_passages_are_spread_over_the_join(spark, monkeypatch)
     joined = []
     spread = decontaminate.spread_own_rows
     monkeypatch.setattr(decontaminate, "spread_own_rows", lambda hits: joined.append(spread(hits)) or joined[-1])
-    monkeypatch.setattr(decontaminate, "MAX_SET", 0)
+    # A full set: every window goes to the join.
+    monkeypatch.setattr(decontaminate, "hash_set", lambda hashes: ("array(-1L)", "getbit(get(known, 0), 0) = 1"))
     found = decontaminate.find_passages(docs, windows).collect()
     assert len(found) == 301 and [r["doc_id"] for r in found if r["spans"]] == [300]
     assert joined[0].where("passage is null").select("length", "passage").distinct().count() > 290
 
 
+def brute_contamination(texts, items, window=10):
+    """For each text: its words, those inside an item's window, and the ids of the items found."""
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))
+    windows = {}
+    for item, text in items:
+        words = cut(text)
+        for i in range(max(1, len(words) - window + 1) if words else 0):
+            windows.setdefault(tuple(words[i : i + window]), set()).add(str(item))
+    out = []
+    for text in texts:
+        words, hit, found = cut(text), set(), set()
+        for length in {len(w) for w in windows}:
+            for i in range(len(words) - length + 1):
+                if names := windows.get(tuple(words[i : i + length])):
+                    hit |= set(range(i, i + length))
+                    found |= names
+        out.append((len(words), len(hit), sorted(found)))
+    return out
+
+
+def test_contamination_digest_matches_brute_force(spark, texts, scratch, monkeypatch):
+    items = [(i, " ".join(texts[i].split()[5:40])) for i in range(0, 60, 3)] + [(100, "Rho, sigma TAU"), (101, None), (102, ""), (103, texts[0])]
+    frame(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    wanted = {
+        i: (words, hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), hit > 0)
+        for i, (words, hit, found) in enumerate(brute_contamination(texts, items))
+    }
+    # A set of 64 bits lets most windows through to the join; results stay the same.
+    for bits in (decontaminate.MAX_BITS, 64):
+        monkeypatch.setattr(decontaminate, "MAX_BITS", bits)
+        got = decontaminate.document_contamination(spark, scratch).collect()
+        assert {r["doc_id"]: tuple(r)[1:] for r in got} == wanted
+
+
+def test_benchmark_of_very_many_windows(spark):
+    # More windows than are sent to every worker for the join.
+    number = lambda i: F.concat(F.lit("n"), i.cast("string"))
+    words = F.array_join(F.transform(F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 1008), number), " ")
+    windows = decontaminate.benchmark_windows(spark.range(220).select(F.col("id").alias("item_id"), words.alias("text")))
+    inside = " ".join(f"n{i}" for i in range(150_300, 150_312))
+    docs = frame(spark, [f"see {inside} there", "n1 n2 n3 n4 n5 n6 n7 n8 n9 m10", None])
+    found = {r["doc_id"]: (r["spans"], r["items"]) for r in decontaminate.find_passages(docs, windows).collect()}
+    assert found == {0: ([(1, 11), (2, 12), (3, 13)], ["150"]), 1: ([], []), 2: ([], [])}
+
+
 def test_quality_counts_match_brute_force(spark, texts):
     lines = ["same line\nsame line\n\n \nother # line $", *texts, "of the of the of the " * 40, "the good text of a page " + " ".join(f"{w}{i}" for i in range(4) for w in LETTERS)]
     judged = quality_rules.judge(frame(spark, lines))
