@@ -46,26 +46,28 @@ def _marked(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 def share_out(children: DataFrame, parents: DataFrame, above: Sequence[str]) -> DataFrame:
     """Split each parent's ``budget`` among its children by ``weight``; what goes over a child's ``limit`` goes to the others.
 
-    A child gets its weight times its parent's level, its limit at most.  The
-    level rises from zero: what the children that are full leave over, by the
-    weight of the others, until no more of them become full.  Each round is one
-    aggregate, so a parent may have any number of children.
+    A child gets its weight times its parent's level, its limit at most.  To find
+    the level, children are taken in the order in which they become full.
+    Those that become full together are summed up first: limits are whole numbers
+    that add up to the corpus's tokens, so even for 10^13 tokens only some
+    millions of them differ, however many children a parent has.
     """
-    full = F.col("limit") <= F.col("level") * F.col("weight")
-    levels, n_full = _marked(parents, above).withColumn("level", F.lit(0.0)), -1
-    while True:
-        found = children.join(broadcast_if_small(levels), _same(children, levels, above))
-        left = F.first("budget") - F.sum(F.when(full, F.col("limit")).otherwise(0.0))
-        weight = F.sum(F.when(full, 0.0).otherwise(F.col("weight")))
-        raised = found.groupBy(*(f"_{n}" for n in above)).agg(
-            F.first("budget").alias("budget"), F.count_if(full).alias("n_full"),
-            F.greatest(F.first("level"), F.when(weight > 0, left / weight)).alias("level"),
-        ).checkpoint()
-        before, n_full = n_full, raised.agg(F.sum("n_full")).first()[0]
-        if n_full is None or n_full == before:
-            shares = found.withColumn("budget", F.least("limit", F.col("level") * F.col("weight")))
-            return shares.select(*children.columns, "budget").checkpoint()
-        levels = raised.drop("n_full")
+    budgets = _marked(parents, above)
+    fills_at = F.col("limit") / F.col("weight")
+    steps = children.where("weight > 0").groupBy(*above, fills_at.alias("fills_at")).agg(F.sum("limit").alias("limit"), F.sum("weight").alias("weight"))
+    steps = steps.join(budgets if above else F.broadcast(budgets), _same(steps, budgets, above))
+    earlier = Window.partitionBy(*above).orderBy("fills_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0.0))
+    level = (F.col("budget") - before("limit")) / (F.sum("weight").over(Window.partitionBy(*above)) - before("weight"))
+    steps = steps.withColumn("level", level)
+    # Sums are rounded: what is full but for a billionth is full.
+    full = lambda at: at <= F.col("level") * (1 + 1e-9)
+    levels = _marked(steps.groupBy(*above).agg(
+        F.coalesce(F.min_by("level", F.when(~full(F.col("fills_at")), F.col("fills_at"))), F.max("fills_at")).alias("level")
+    ), above)
+    found = children.join(levels if above else F.broadcast(levels), _same(children, levels, above), "left")
+    budget = F.when(F.col("weight") > 0, F.when(full(fills_at), F.col("limit")).otherwise(F.col("level") * F.col("weight")))
+    return found.select(*children.columns, F.coalesce(budget, F.lit(0.0)).alias("budget"))
 
 
 def leaf_budgets(leaves: DataFrame, weights: Sequence[Mapping[str, float]], share: float, max_epochs: int) -> DataFrame:
@@ -75,15 +77,14 @@ def leaf_budgets(leaves: DataFrame, weights: Sequence[Mapping[str, float]], shar
     """
     names = leaves.columns[:-1]
     limit = F.sum(F.col("available") * float(max_epochs)).alias("limit")
-    nodes = leaves.agg(F.least(limit, F.sum("available") * share).alias("budget"))
+    nodes = leaves.agg(F.least(F.sum("available") * float(max_epochs), F.sum("available") * share).alias("budget"))
     for depth, table in enumerate(weights, start=1):
         value = F.col(names[depth - 1])
         known = F.create_map(*(F.lit(x) for pair in table.items() for x in pair)) if table else None
         weight = F.lit(1.0) if known is None else F.coalesce(known[value].cast("double"), F.lit(1.0))
-        children = leaves.groupBy(*names[:depth]).agg(limit).withColumn("weight", weight).checkpoint()
-        nodes = share_out(children, nodes, names[: depth - 1]).select(*names[:depth], "budget")
-    nodes = _marked(nodes, names)
-    return leaves.join(broadcast_if_small(nodes), _same(leaves, nodes, names)).select(*leaves.columns, "budget")
+        children = leaves.groupBy(*names[:depth]).agg(limit, F.sum("available").alias("available")).withColumn("weight", weight)
+        nodes = share_out(children, nodes, names[: depth - 1]).select(*names[:depth], "available", "budget").checkpoint()
+    return nodes
 
 
 def mix(
@@ -115,7 +116,7 @@ def mix(
     passes = F.when(F.col("available") > 0, F.floor(F.col("budget") / F.col("available"))).otherwise(max_epochs).cast("int")
     plan = leaf_budgets(leaves, weights, share, max_epochs).withColumn("passes", passes)
     rest = F.floor(F.col("budget") - F.col("passes") * F.col("available")).cast("long")
-    plan = _marked(plan.select(*names, "passes", rest.alias("rest")).checkpoint(), names)
+    plan = _marked(plan.select(*names, "passes", rest.alias("rest")), names)
     ranked = rows.join(broadcast_if_small(plan), _same(rows, plan, names)).drop(*(f"_{n}" for n in names)).withColumn("rank", rank(F.col("passes")))
     ranked = ranked.withColumn("cell", F.shiftright("rank", 64 - CELLS.bit_length() + 1))
 
