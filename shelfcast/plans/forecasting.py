@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import evaluate, means, quantiles
+from shelfcast.operators import demand, evaluate, means, quantiles
 from shelfcast.plans import common
 from shelfcast.session import checkpoint_root
 
@@ -102,6 +102,17 @@ HIERARCHICAL_FORECAST_LEVELS_SQL = (
     f"({_hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id')}) q"
 )
 
+# Forecasts summed in all, by state, by family and by both, with the latest sales figures 364 days earlier.
+DEMAND_PLAN_SQL = f"""
+WITH latest AS (SELECT * FROM daily_sales QUALIFY row_number() OVER (PARTITION BY date, store_nbr, family ORDER BY id DESC) = 1),
+r AS (SELECT m.state, q.family, f.sales, l.sales AS earlier
+      FROM forecast_requests q JOIN ({HIERARCHICAL_FORECAST_SQL}) f ON f.id = q.id LEFT JOIN store_master m ON m.store_nbr = q.store_nbr
+      LEFT JOIN latest l ON l.store_nbr = q.store_nbr AND l.family = q.family AND l.date = q.date - 364)
+SELECT CASE grouping(state) * 2 + grouping(family) WHEN 3 THEN 'total' WHEN 2 THEN 'family' WHEN 1 THEN 'state' ELSE 'state_family' END AS level,
+       state, family, count(*) AS requests, sum(sales) AS forecast, count(earlier) AS matched, sum(earlier) AS last_year,
+       CASE WHEN sum(earlier) > 0 THEN sum(sales) FILTER (earlier IS NOT NULL) / sum(earlier) - 1 END AS growth
+FROM r GROUP BY CUBE (state, family) HAVING count(*) > 0"""
+
 # Requested rows resolved at each of the six levels.
 FALLBACK_LEVEL_COUNTS_SQL = f"""
 SELECT lv.level, CAST(count(q.level) AS BIGINT) AS rows
@@ -325,6 +336,13 @@ def family_level_fallback_share(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts summed by state and family for ordering stock, with growth over the same weekdays a year earlier."""
+    sales, requests = common.sales(spark, data_dir), common.requests(spark, data_dir)
+    forecast = means.hierarchical_forecast(sales, requests, ("date", "store_nbr", "family"))
+    return demand.demand_plan(forecast, sales, common.stores(spark, data_dir))
+
+
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hierarchical forecast of every requested row with a low and a high value for planning stock."""
     checkpoint_root(spark)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import events, panel, profile, runs
-from shelfcast.plans import common
+from shelfcast.operators import demand, events, panel, profile, runs
+from shelfcast.plans import common, features
 from shelfcast.sources.tables import load_tables as read_inputs
 from shelfcast.sources.tables import table_row_counts
 
@@ -148,6 +148,19 @@ SELECT s.family, e.type, e.locale, count(*) AS rows, avg(s.sales) AS mean_sales,
        CASE WHEN avg(o.expected) <> 0 THEN avg(s.sales) / avg(o.expected) END AS lift
 FROM e JOIN s ON s.r = e.r JOIN o ON o.store_nbr = s.store_nbr AND o.family = s.family AND o.wd = s.wd GROUP BY ALL"""
 
+# Changes of log sales and of the oil price over 364 days, compared per family.
+OIL_EFFECTS_SQL = f"""
+WITH latest AS (SELECT * FROM daily_sales QUALIFY row_number() OVER (PARTITION BY date, store_nbr, family ORDER BY id DESC) = 1),
+s AS (SELECT l.*, ln(1 + greatest(l.sales, 0)) AS y, o.dcoilwtico AS x
+      FROM latest l LEFT JOIN ({features.JOIN_OIL_SQL}) o ON o.date = l.date WHERE l.sales IS NOT NULL),
+p AS (SELECT a.family, a.x - b.x AS dx, a.y - b.y AS dy
+      FROM s a JOIN s b ON b.store_nbr = a.store_nbr AND b.family = a.family AND b.date = a.date - 364 WHERE a.x - b.x IS NOT NULL)
+SELECT family, count(*) AS pairs,
+       CASE WHEN max(dx) - min(dx) > 1e-9 AND max(dy) - min(dy) > 1e-9 THEN corr(dy, dx) END AS correlation,
+       CASE WHEN max(dx) - min(dx) > 1e-9 THEN regr_slope(dy, dx) END AS slope
+FROM p GROUP BY family"""
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and date range of history and requests; stores and families in history."""
     return profile.dataset_summary(common.sales(spark, data_dir), common.requests(spark, data_dir))
@@ -243,3 +256,8 @@ def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How events change each family's sales in the stores that they concern."""
     return events.holiday_effects(common.sales(spark, data_dir), common.stores(spark, data_dir), common.holidays(spark, data_dir))
+
+
+def oil_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each family's sales move with the oil price from one year to the next."""
+    return demand.oil_effects(common.sales(spark, data_dir), common.oil(spark, data_dir))

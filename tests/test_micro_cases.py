@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import encode, enrich, evaluate, events, means, panel, quantiles, recursive, selection, series, smoothing
+from shelfcast.operators import demand, encode, enrich, evaluate, events, means, panel, quantiles, recursive, selection, series, smoothing
 from shelfcast.operators import profile as prof
 
 D = dt.date
@@ -393,3 +393,36 @@ def test_equally_good_models_and_families_without_scores_take_the_first(spark):
     requests = spark.createDataFrame([(10, D(2017, 8, 1), 1, "c", 0), (11, D(2017, 8, 7), 1, "new", 0)], schemas.FORECAST_REQUESTS)
     got = {tuple(r) for r in selection.forecast_by_choice(history, requests, chosen).collect()}
     assert got == {(10, "c", "recursive_mean", 4.0), (11, "new", "hier_mean", 6.0)}
+
+
+def test_plan_compares_matched_rows_only(spark):
+    day, before = D(2017, 8, 16), D(2016, 8, 17)
+    forecast = [(day, 1, "A", 30.0), (day, 1, "B", 8.0), (day, 2, "A", 12.0), (day, 9, "A", 1.0)]
+    sales = [(1, before, 1, "A", 99.0, 0), (5, before, 1, "A", 20.0, 0), (5, before, 1, "A", 20.0, 0), (6, before, 2, "A", 4.0, 0),
+             (7, before, 1, "B", None, 0), (8, D(2016, 8, 16), 9, "A", 7.0, 0)]
+    stores = [(1, "x", "North", "A", 1), (2, "y", "South", "A", 1)]
+    plan = demand.demand_plan(
+        spark.createDataFrame(forecast, "date date, store_nbr int, family string, sales double"),
+        spark.createDataFrame(sales, schemas.DAILY_SALES), spark.createDataFrame(stores, schemas.STORE_MASTER),
+    )
+    got = {(r.level, r.state, r.family): tuple(r)[3:] for r in plan.collect()}
+    assert got == {
+        ("total", None, None): (4, 51.0, 2, 24.0, 0.75), ("state", "North", None): (2, 38.0, 1, 20.0, 0.5),
+        ("state", "South", None): (1, 12.0, 1, 4.0, 2.0), ("state", None, None): (1, 1.0, 0, None, None),
+        ("family", None, "A"): (3, 43.0, 2, 24.0, 0.75), ("family", None, "B"): (1, 8.0, 0, None, None),
+        ("state_family", "North", "A"): (1, 30.0, 1, 20.0, 0.5), ("state_family", "North", "B"): (1, 8.0, 0, None, None),
+        ("state_family", "South", "A"): (1, 12.0, 1, 4.0, 2.0), ("state_family", None, "A"): (1, 1.0, 0, None, None),
+    }
+
+
+def test_oil_price_changes_against_sales_changes(spark):
+    first, prices = D(2016, 1, 4), (40.0, 41.0, 42.0)
+    sales, oil = [], []
+    for i, price in enumerate(prices):
+        early, late = first + dt.timedelta(days=i), first + dt.timedelta(days=364 + i)
+        oil += [(early, 30.0), (late, price)]
+        # Family A's log sales rise by a tenth of the price's rise; B's don't change; C lacks the earlier year.
+        sales += [(10 * i, early, 1, "A", math.expm1(1), 0), (10 * i + 1, late, 1, "A", math.expm1(1 + (price - 30) / 10), 0),
+                  (10 * i + 2, early, 1, "B", -3.0, 0), (10 * i + 3, late, 1, "B", 0.0, 0), (10 * i + 4, late, 1, "C", 5.0, 0)]
+    got = demand.oil_effects(spark.createDataFrame(sales + sales[:2], schemas.DAILY_SALES), spark.createDataFrame(oil, schemas.OIL_PRICES))
+    assert {r.family: tuple(r)[1:] for r in got.collect()} == {"A": (3, pytest.approx(1.0), pytest.approx(0.1)), "B": (3, None, 0.0)}
