@@ -281,10 +281,30 @@ def similar_groups(
 def keep_one_of_each(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without those that are similar to one with a smaller id, directly or over others."""
-    found = similar_groups(docs, size, percent, id_col, text_col)
-    extra = found.where(F.col(id_col) != F.col("component_id")).select(id_col).transform(stored)
-    return docs.join(broadcast_if_small(extra), id_col, "left_anti")
+    """``docs`` with one row of each family of similar texts: the one with the smallest id.
+
+    Rows are told apart by id and text together (a 64-bit hash), so ids may
+    repeat, clash or be null; a null id comes last.  Of rows that are equal in
+    both, one stays, whether or not they have words.
+    """
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    rows = keyed.groupBy(key).agg(F.min(id_col).alias("id"), F.count("*").alias("copies")).transform(stored)
+    found = similar_groups(keyed, size, percent, key, text_col).select(key, "component_id").distinct().transform(stored)
+
+    families = found.where(F.col(key) != F.col("component_id")).select("component_id").distinct()
+    members = found.join(families, "component_id").join(rows, key).transform(stored)
+    smallest = F.min(F.struct(F.col("id").isNull(), "id", key))[key]
+    first = members.groupBy("component_id").agg(smallest.alias(key)).select(key)
+    extra = members.select(key).join(first, key, "left_anti").transform(stored)
+
+    repeated = rows.where("copies > 1").select(key).transform(stored)
+    kept = keyed.join(broadcast_if_small(extra), key, "left_anti")
+    single = kept.join(broadcast_if_small(repeated), key, "left_anti")
+    several = kept.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates([key])
+    return single.unionByName(several).select(*docs.columns)
 
 
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def shard_of(text: Column, cuts: list[int]) -> Column:
 
 
 def add_shards(docs: DataFrame, shards: int = 8, text_col: str = "text", name: str = "shard") -> DataFrame:
-    """``docs`` with the column ``name``: the shard of each row."""
+    """``docs`` with the column ``name``: the shard of each row.  A column that already has this name is replaced."""
     return docs.withColumn(name, shard_of(F.col(text_col), find_cuts(docs, shards, text_col)))
 
 

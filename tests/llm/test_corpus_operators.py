@@ -76,6 +76,15 @@ def test_similar_groups_match_all_pairs(spark, texts):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, (_, c) in brute_components(every, 3, 90).items() if i == c}
 
 
+def test_one_row_of_each_family_stays_when_ids_repeat_clash_or_are_missing(spark):
+    near, other = "a b c d e f", "u v w x y z"
+    rows = [(2, near, 1), (5, near, 2), (5, other, 3), (7, "k l m n", 4), (7, "k l m n", 4), (None, other, 5), (8, "", 6), (9, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int").withColumn("more", F.create_map("_row", "text"))
+    kept = ngram_join.keep_one_of_each(docs, 3, 90)
+    assert kept.columns == docs.columns
+    assert sorted(r["_row"] for r in kept.collect()) == [1, 3, 4, 6, 7]
+
+
 def test_similar_groups_of_rows_without_ids_or_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (2, "A b C d")], "doc_id long, text string")
     got = ngram_join.similar_groups(rows, 3, 90).collect()
