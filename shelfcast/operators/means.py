@@ -51,8 +51,8 @@ BASELINE_LEVEL_NAMES = ("store_family", "family", "store", "global")
 # Types of the key columns in the long mean tables.
 KEY_TYPES = {"store_nbr": "bigint", "family": "string", "weekday": "int", "onpromotion": "int"}
 
-# Keys whose value domain is bounded whatever the data size (weekday: 7 values).
-BOUNDED_KEYS = frozenset({"weekday"})
+# Keys whose value domain is bounded whatever the data size (weekday: 7 values; origin: the days a backtest starts from).
+BOUNDED_KEYS = frozenset({"weekday", "origin"})
 
 
 def with_weekday(frame: DataFrame, date: str = "date") -> DataFrame:
@@ -265,25 +265,33 @@ def fit_baseline_means(train: DataFrame) -> DataFrame:
     return long_mean_table(means, BASELINE_LEVELS, BASELINE_LEVEL_NAMES, ("store_nbr", "family"))
 
 
-def hierarchical_forecast_levels(train: DataFrame, requests: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-    """Hierarchical-mean forecast with the level that supplied each value.
+def packed_means(train: DataFrame) -> list[DataFrame]:
+    """The hierarchical means as four tables: levels 1 to 3 by series (:func:`series_means`), then levels 4, 5 and 6.
 
-    Levels 1 to 3 come from one (store, family) table (see
-    :func:`series_means`), so the requests are joined once for them;
-    levels 4 to 6 are joined as in :func:`fallback_forecast`.  All levels
-    share one aggregation of the sales rows at the finest key.
+    All share one aggregation of the sales rows at the finest key.
     """
     fine = fine_sums(train, HIERARCHY_LEVELS)
-    frame = with_weekday(requests).join(series_means(fine), ["store_nbr", "family"], "left")
+    coarser = HIERARCHY_LEVELS[3:]
+    return [series_means(fine), *means_from_sums(levels_from_fine(fine, coarser), coarser)]
+
+
+def forecast_from_packed(requests: DataFrame, packed: Sequence[DataFrame], keep: Sequence[str] = ("id",)) -> DataFrame:
+    """Forecast requests, which may be a stream, from :func:`packed_means`, with the level that supplied each value."""
+    series, *coarser = packed
+    frame = with_weekday(requests).join(series, ["store_nbr", "family"], "left")
     day = F.try_element_at("_days", F.col("weekday"))
     frame = frame.withColumns(
         {"_mean_2": day["_mean_2"], "_mean_1": F.try_element_at(day["_promo_means"], F.col("onpromotion"))}
     )
-    coarser = HIERARCHY_LEVELS[3:]
-    frame = _attach_means(frame, means_from_sums(levels_from_fine(fine, coarser), coarser), coarser, 4)
+    frame = _attach_means(frame, coarser, HIERARCHY_LEVELS[3:], 4)
     return _resolve(frame, len(HIERARCHY_LEVELS), keep)
 
 
+def hierarchical_forecast_levels(train: DataFrame, requests: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+    """Hierarchical-mean forecast with the level that supplied each value."""
+    return forecast_from_packed(requests, packed_means(train), keep)
+
+
 def hierarchical_forecast(train: DataFrame, requests: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """Forecast each request with the first available hierarchical mean: ``keep`` columns and ``sales``."""
     return hierarchical_forecast_levels(train, requests, keep).select(*keep, "sales")

@@ -51,10 +51,9 @@ def streaming_hier_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast streamed forecast_requests rows against mean tables fitted once on history."""
     folder = work_path(spark, "stream_forecast_requests")
-    fitted = means.fit_level_means(common.sales(spark, data_dir), means.HIERARCHY_LEVELS)
     stored = []
-    for i, table in enumerate(fitted, start=1):
-        path = f"{folder}/means/level={i}"
+    for i, table in enumerate(means.packed_means(common.sales(spark, data_dir)), start=1):
+        path = f"{folder}/means-{i}"
         table.write.mode("overwrite").parquet(path)
         stored.append(spark.read.parquet(path))
     stream = streaming.request_stream(spark, _any_layout(data_dir, "forecast_requests"))
