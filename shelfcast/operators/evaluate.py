@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import rmsle_terms
+from shelfcast.operators import means
 
 # First day of the validation period of the standard holdout.
 VALIDATION_START = dt.date(2017, 8, 1)
@@ -84,15 +84,32 @@ def holdout_score(
 
 def backtest(
     history: DataFrame,
-    forecaster: Forecaster,
+    levels: Sequence[means.Level],
     origins: Sequence[dt.date | str],
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Score the forecaster from several origins, each holding out the next ``horizon_days`` days."""
-    parts = []
-    for origin in origins:
-        o = _as_date(origin)
-        end = o + dt.timedelta(days=horizon_days - 1)
-        scored = holdout_score(history, forecaster, o, end)
-        parts.append(scored.select(F.lit(o).alias("origin"), "rows", "rmsle"))
-    return reduce(DataFrame.unionByName, parts)
+    """Score a chain of means from several origins, each holding out the next ``horizon_days`` days.
+
+    Training rows are summed once, by key and by the first origin after them;
+    an origin's means add up the sums of all intervals before it.  So any number
+    of origins takes one scan of the history and one of the days held out.
+    Origins without scored rows have 0 ``rows`` and a null ``rmsle``.
+    """
+    days = sorted({_as_date(o) for o in origins})
+    starts = F.array(*(F.lit(d) for d in days))
+    keyed = [("origin", *level) for level in levels]
+
+    train = history.where(F.col("date") < F.lit(days[-1]))
+    train = train.withColumn("origin", F.get(F.filter(starts, lambda o: o > F.col("date")), F.lit(0)))
+    fine = means.fine_sums(train, keyed)
+    fine = fine.withColumn("origin", F.explode(F.filter(starts, lambda o: o >= F.col("origin"))))
+    fitted = means.means_from_sums(means.levels_from_fine(fine, keyed), keyed)
+
+    last = days[-1] + dt.timedelta(days=horizon_days - 1)
+    held_out = history.where(F.col("date").between(F.lit(days[0]), F.lit(last))).withColumnRenamed("sales", "actual")
+    ahead = lambda o: F.datediff(F.col("date"), o).between(0, horizon_days - 1)
+    held_out = held_out.withColumn("origin", F.explode(F.filter(starts, ahead)))
+    scores = rmsle_summary(means.fallback_forecast(held_out, fitted, keyed, ("origin", "actual")), forecast="sales", by=("origin",))
+
+    every = history.sparkSession.range(1).select(F.explode(starts).alias("origin"))
+    return every.join(F.broadcast(scores), "origin", "left").select("origin", F.coalesce("rows", F.lit(0)).alias("rows"), "rmsle")

@@ -311,14 +311,14 @@ def backtest_hier_mean(
     spark: SparkSession, data_dir: str, origins: Sequence[dt.date | str] = BACKTEST_ORIGINS
 ) -> DataFrame:
     """Hierarchical-mean RMSLE from several origins, each scoring the next 16 days."""
-    return evaluate.backtest(common.sales(spark, data_dir), means.hierarchical_forecast, origins)
+    return evaluate.backtest(common.sales(spark, data_dir), means.HIERARCHY_LEVELS, origins)
 
 
 def backtest_baseline_mean(
     spark: SparkSession, data_dir: str, origins: Sequence[dt.date | str] = BACKTEST_ORIGINS
 ) -> DataFrame:
     """Baseline-mean RMSLE from several origins, each scoring the next 16 days."""
-    return evaluate.backtest(common.sales(spark, data_dir), means.baseline_forecast, origins)
+    return evaluate.backtest(common.sales(spark, data_dir), means.BASELINE_LEVELS, origins)
 
 
 def family_level_fallback_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from shelfcast import schemas
 from shelfcast.operators import evaluate, means
 from shelfcast.plans import common
 
@@ -77,3 +81,12 @@ def test_results_do_not_depend_on_partitioning(tables):
     a = means.hierarchical_forecast(history, requests)
     b = means.hierarchical_forecast(history.repartition(13, "family"), requests.repartition(3))
     assert max_gap(a, b) < 1e-9
+
+
+def test_each_backtest_origin_learns_from_all_rows_before_it(spark):
+    day = lambda d: dt.date(2017, 1, d)
+    rows = [(1, day(1), 1, "A", 2.0, 0), (2, day(3), 1, "A", 4.0, 0), (3, day(5), 1, "A", 9.0, 0), (4, day(5), 1, "A", None, 0)]
+    got = evaluate.backtest(spark.createDataFrame(rows, schemas.DAILY_SALES), [("store_nbr",)], [day(5), day(2), day(9)], horizon_days=4)
+    off = lambda actual, forecast: math.log((1 + actual) / (1 + forecast))
+    want = {day(2): (2, math.sqrt((off(4, 2) ** 2 + off(9, 2) ** 2) / 2)), day(5): (1, abs(off(9, 3))), day(9): (0, None)}
+    assert {r["origin"]: (r["rows"], r["rmsle"] and pytest.approx(r["rmsle"])) for r in got.collect()} == want
