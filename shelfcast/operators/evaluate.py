@@ -7,7 +7,7 @@ holdout rows with a missing actual are left out of the score.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ VALIDATION_START = dt.date(2017, 8, 1)
 # Days forecast from each origin (the request horizon).
 HORIZON_DAYS = 16
 
+# Scores this close are equal, and the first candidate is taken.
+SAME_SCORE = 1e-9
+
 Forecaster = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -51,6 +54,13 @@ def rmsle_summary(scored: DataFrame, actual: str = "actual", forecast: str = "fo
     )
 
 
+def first_best(candidates: Sequence[str], scores: Mapping[str, float]) -> str:
+    """The first candidate whose score is the lowest; the first of all if none has a score."""
+    known = [c for c in candidates if scores.get(c) is not None]
+    lowest = min((scores[c] for c in known), default=None)
+    return next((c for c in known if scores[c] <= lowest + SAME_SCORE), candidates[0])
+
+
 def holdout_forecasts(
     history: DataFrame,
     forecaster: Forecaster,

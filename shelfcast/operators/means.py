@@ -51,8 +51,9 @@ BASELINE_LEVEL_NAMES = ("store_family", "family", "store", "global")
 # Types of the key columns in the long mean tables.
 KEY_TYPES = {"store_nbr": "bigint", "family": "string", "weekday": "int", "onpromotion": "int"}
 
-# Keys whose value domain is bounded whatever the data size (weekday: 7 values; origin: the days a backtest starts from).
-BOUNDED_KEYS = frozenset({"weekday", "origin"})
+# Keys whose value domain is bounded whatever the data size (weekday: 7 values; origin: the days a backtest starts
+# from; treatment: what is done with outliers).
+BOUNDED_KEYS = frozenset({"weekday", "origin", "treatment"})
 
 
 def with_weekday(frame: DataFrame, date: str = "date") -> DataFrame:

@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import rmsle_terms
 from shelfcast.operators import means, recursive, series
 from shelfcast.operators.dims import broadcast_if_small
-from shelfcast.operators.evaluate import VALIDATION_START, Forecaster, holdout_forecasts
-
-# Scores this close are equal, and the earlier forecaster is taken.
-SAME_SCORE = 1e-9
+from shelfcast.operators.evaluate import SAME_SCORE, VALIDATION_START, Forecaster, holdout_forecasts
 
 
 def recursive_mean_forecast(train: DataFrame, requests: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:

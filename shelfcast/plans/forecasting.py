@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import demand, evaluate, means, quantiles
+from shelfcast.operators import demand, evaluate, means, new_stores, quantiles
 from shelfcast.plans import common
 from shelfcast.session import checkpoint_root
 
@@ -33,7 +33,7 @@ l5 AS (SELECT weekday, avg(sales) AS m, count(sales) AS n FROM t GROUP BY ALL HA
 l6 AS (SELECT avg(sales) AS m, count(sales) AS n FROM t HAVING count(sales) > 0)"""
 
 
-def _hier_levels_sql(train: str, requests: str, keep: str) -> str:
+def hier_levels_sql(train: str, requests: str, keep: str) -> str:
     return f"""WITH {_hier_means_sql(train)},
 r AS (SELECT *, CAST(isodow(date) - 1 AS INTEGER) AS weekday FROM ({requests}) y),
 j AS (
@@ -93,13 +93,13 @@ RMSLE_SQL = "sqrt(avg(pow(ln(1 + greatest(actual, 0)) - ln(1 + greatest(forecast
 
 # Hierarchical-mean forecast of every requested row, fitted on all sales history.
 HIERARCHICAL_FORECAST_SQL = (
-    f"SELECT id, sales FROM ({_hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id')}) q"
+    f"SELECT id, sales FROM ({hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id')}) q"
 )
 
 # The same forecast with the level that supplied it and the mean before flooring.
 HIERARCHICAL_FORECAST_LEVELS_SQL = (
     f"SELECT id, level, mean_sales, sales FROM "
-    f"({_hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id')}) q"
+    f"({hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id')}) q"
 )
 
 # Forecasts summed in all, by state, by family and by both, with the latest sales figures 364 days earlier.
@@ -117,7 +117,7 @@ FROM r GROUP BY CUBE (state, family) HAVING count(*) > 0"""
 FALLBACK_LEVEL_COUNTS_SQL = f"""
 SELECT lv.level, CAST(count(q.level) AS BIGINT) AS rows
 FROM (SELECT CAST(range + 1 AS INTEGER) AS level FROM range(6)) lv
-LEFT JOIN ({_hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id')}) q
+LEFT JOIN ({hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id')}) q
   ON q.level = lv.level
 GROUP BY lv.level"""
 
@@ -146,7 +146,7 @@ UNION ALL SELECT 'global', NULL, NULL, avg(sales), count(sales) FROM daily_sales
 # Every holdout row with its actual and its hierarchical forecast from earlier history.
 HOLDOUT_FORECASTS_HIER_SQL = (
     f"SELECT id, date, store_nbr, family, actual, sales AS forecast FROM "
-    f"({_hier_levels_sql(HOLDOUT_TRAIN_SQL, HOLDOUT_ROWS_SQL, _HOLDOUT_KEEP)}) q"
+    f"({hier_levels_sql(HOLDOUT_TRAIN_SQL, HOLDOUT_ROWS_SQL, _HOLDOUT_KEEP)}) q"
 )
 
 # Holdout RMSLE of the hierarchical forecaster.
@@ -186,7 +186,7 @@ def _backtest_sql(origin: str) -> str:
         f"SELECT * FROM daily_sales WHERE date >= DATE '{origin}' "
         f"AND date <= DATE '{origin}' + INTERVAL 15 DAY"
     )
-    fc = f"SELECT actual, sales AS forecast FROM ({_hier_levels_sql(train, rows, _HOLDOUT_KEEP)}) q"
+    fc = f"SELECT actual, sales AS forecast FROM ({hier_levels_sql(train, rows, _HOLDOUT_KEEP)}) q"
     return (
         f"SELECT DATE '{origin}' AS origin, count(*) AS rows, {RMSLE_SQL} AS rmsle "
         f"FROM ({fc}) s WHERE actual IS NOT NULL"
@@ -228,7 +228,7 @@ LEFT JOIN q ON q.family = r.family CROSS JOIN g"""
 FAMILY_LEVEL_FALLBACK_SHARE_SQL = f"""
 SELECT family, level, count(*) AS rows,
        count(*) / sum(count(*)) OVER (PARTITION BY family) AS share
-FROM ({_hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id, r.family')}) q
+FROM ({hier_levels_sql('SELECT * FROM daily_sales', 'SELECT * FROM forecast_requests', 'r.id, r.family')}) q
 GROUP BY family, level"""
 
 # Train / valid label of every dated sales row.
@@ -307,6 +307,44 @@ def rmsle_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.rmsle_summary(holdout_forecasts_hier(spark, data_dir), by=["store_nbr"])
 
 
+def _from_others_sql(train: str, rows: str) -> str:
+    """``rows`` with the forecast ``f`` by each attribute ``a`` at ``place``, from the sales of other stores in ``train``."""
+    traits = " UNION ALL ".join(
+        f"SELECT store_nbr, {i} AS place, '{a}' AS a, lower(trim(CAST({a} AS VARCHAR))) AS v FROM store_master"
+        for i, a in enumerate(new_stores.ATTRIBUTES)
+    )
+    names = ", ".join(f"({i}, '{a}')" for i, a in enumerate(new_stores.ATTRIBUTES))
+    return f"""
+WITH traits AS ({traits}), names(place, a) AS (VALUES {names}),
+t AS (SELECT store_nbr, family, isodow(date) AS wd, sum(sales) AS s, count(sales) AS n FROM ({train}) x WHERE sales IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, isodow(date) AS wd FROM ({rows}) y),
+k AS (SELECT DISTINCT store_nbr, family, wd FROM r),
+f AS (SELECT k.store_nbr, k.family, k.wd, names.place, names.a, coalesce(
+        sum(t.s) FILTER (t.family = k.family AND t.wd = k.wd AND theirs.v = own.v) / sum(t.n) FILTER (t.family = k.family AND t.wd = k.wd AND theirs.v = own.v),
+        sum(t.s) FILTER (t.family = k.family AND t.wd = k.wd) / sum(t.n) FILTER (t.family = k.family AND t.wd = k.wd),
+        sum(t.s) FILTER (t.wd = k.wd) / sum(t.n) FILTER (t.wd = k.wd), sum(t.s) / sum(t.n)) AS f
+      FROM k CROSS JOIN names LEFT JOIN t ON t.store_nbr <> k.store_nbr
+      LEFT JOIN traits own ON own.store_nbr = k.store_nbr AND own.place = names.place
+      LEFT JOIN traits theirs ON theirs.store_nbr = t.store_nbr AND theirs.place = names.place GROUP BY ALL)
+SELECT r.*, f.place, f.a, CASE WHEN f.f < 0 THEN 0.0 ELSE f.f END AS f FROM r JOIN f USING (store_nbr, family, wd)"""
+
+
+# Forecasts of stores without sales, by the attribute that best predicts the holdout from other stores.
+NEW_STORE_FORECAST_SQL = f"""
+WITH scores AS (SELECT place, {RMSLE_SQL} AS rmsle FROM (SELECT place, sales AS actual, f AS forecast FROM (
+  {_from_others_sql(HOLDOUT_TRAIN_SQL, HOLDOUT_ROWS_SQL)}) a) b WHERE actual IS NOT NULL AND forecast IS NOT NULL GROUP BY place)
+SELECT id, a AS attribute, f AS sales FROM ({_from_others_sql("SELECT * FROM daily_sales",
+  "SELECT * FROM forecast_requests WHERE store_nbr NOT IN (SELECT store_nbr FROM daily_sales WHERE sales IS NOT NULL)")}) c
+WHERE place = coalesce((SELECT min(place) FROM scores WHERE rmsle <= (SELECT min(rmsle) FROM scores) + 1e-9), 0)"""
+
+
+def new_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the requests of stores without sales from stores that share the most telling attribute."""
+    history, stores = common.sales(spark, data_dir), common.stores(spark, data_dir)
+    attribute = evaluate.first_best(new_stores.ATTRIBUTES, new_stores.score_attributes(history, stores))
+    return new_stores.new_store_forecast(history, common.requests(spark, data_dir), stores, attribute)
+
+
 def backtest_hier_mean(
     spark: SparkSession, data_dir: str, origins: Sequence[dt.date | str] = BACKTEST_ORIGINS
 ) -> DataFrame:
