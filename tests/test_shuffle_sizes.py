@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import boosting
+from shelfcast.operators import boosting, series
 
 D = dt.date
 
@@ -29,6 +29,20 @@ def _shuffles(frame) -> int:
     return _plan(frame).count("Exchange hashpartitioning")
 
 
+def test_lags_shuffle_rows_once_and_keep_every_copy(sales):
+    lagged = series.add_lag_features(sales)
+    assert _shuffles(lagged) == 1
+    copies = lagged.where("id = 39").select(*series.LAG_COLUMNS).collect()
+    assert len(copies) == 21
+    # The 15th copy and all later ones follow 14 equal rows.
+    assert sum(tuple(r) == (39.0,) * 4 for r in copies) == 7
+
+
+def test_copies_beyond_a_chunk_are_all_restored(sales, monkeypatch):
+    monkeypatch.setattr(series, "EXPANSION_CHUNK", 3)
+    assert series.add_lag_features(sales).where("id = 39").count() == 21
+
+
 def test_training_works_out_its_matrix_once(spark):
     made = spark.sparkContext.accumulator(0)
 
