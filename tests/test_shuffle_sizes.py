@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import boosting, series
+from shelfcast.operators import boosting, quality, series
 
 D = dt.date
 
@@ -43,6 +43,12 @@ def test_copies_beyond_a_chunk_are_all_restored(sales, monkeypatch):
     assert series.add_lag_features(sales).where("id = 39").count() == 21
 
 
+def test_latest_figures_are_found_without_sorting(sales):
+    latest = quality.latest_per_key(sales)
+    assert "SortAggregate" not in _plan(latest)
+    assert latest.where("date = '2017-02-09'").first().sales == 7.0
+
+
 def test_training_works_out_its_matrix_once(spark):
     made = spark.sparkContext.accumulator(0)
 
