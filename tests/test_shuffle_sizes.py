@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import boosting, quality, series
+from shelfcast.operators import boosting, panel, quality, series, treatment
 
 D = dt.date
 
@@ -43,6 +43,17 @@ def test_copies_beyond_a_chunk_are_all_restored(sales, monkeypatch):
     assert series.add_lag_features(sales).where("id = 39").count() == 21
 
 
+def test_outliers_take_one_shuffle(sales):
+    assert _shuffles(panel.sales_outliers(sales)) == 1
+
+
+def test_outliers_are_found_once_for_a_treated_forecast(sales):
+    requests = sales.drop("sales").where("id < 2")
+    forecast = treatment.forecast_treated(sales, requests, "drop")
+    assert "median" not in _plan(forecast)
+    assert forecast.count() == 2
+
+
 def test_latest_figures_are_found_without_sorting(sales):
     latest = quality.latest_per_key(sales)
     assert "SortAggregate" not in _plan(latest)
