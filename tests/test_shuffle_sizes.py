@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import boosting, panel, quality, series, treatment
+from shelfcast.operators import boosting, panel, profile, quality, series, treatment
 
 D = dt.date
 
@@ -43,6 +43,12 @@ def test_copies_beyond_a_chunk_are_all_restored(sales, monkeypatch):
     assert series.add_lag_features(sales).where("id = 39").count() == 21
 
 
+def test_repeated_keys_take_one_shuffle(sales):
+    repeated = profile.duplicate_keys(sales)
+    assert _shuffles(repeated) == 1
+    assert [tuple(r) for r in repeated.collect()] == [(D(2017, 2, 9), 2, "A", 22, 2, 2, 7.0)]
+
+
 def test_outliers_take_one_shuffle(sales):
     assert _shuffles(panel.sales_outliers(sales)) == 1
 
