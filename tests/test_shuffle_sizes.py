@@ -43,6 +43,14 @@ def test_copies_beyond_a_chunk_are_all_restored(sales, monkeypatch):
     assert series.add_lag_features(sales).where("id = 39").count() == 21
 
 
+def test_forecast_state_passes_on_only_the_newest_rows(sales):
+    state = series.series_history(sales)
+    assert _shuffles(state) == 1
+    found = {r.store_nbr: r.history for r in state.collect()}
+    assert found[1] == [float(n) for n in range(12, 40, 2)]
+    assert found[2] == [39.0] * 13 + [7.0]
+
+
 def test_repeated_keys_take_one_shuffle(sales):
     repeated = profile.duplicate_keys(sales)
     assert _shuffles(repeated) == 1
