@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import boosting, panel, profile, quality, series, treatment
+from shelfcast.operators import boosting, enrich, panel, profile, quality, series, treatment
 
 D = dt.date
 
@@ -51,6 +51,45 @@ def test_forecast_state_passes_on_only_the_newest_rows(sales):
     assert found[2] == [39.0] * 13 + [7.0]
 
 
+@pytest.fixture()
+def long_history(spark):
+    """Series 1 sells daily, series 2 every 40 days and series 3 only ten times, long before 2016."""
+    days = [D(2013, 1, 1) + dt.timedelta(days=n) for n in range(1200)]
+    rows = [(n, day, 1, "A", float(n), 0) for n, day in enumerate(days)]
+    rows += [(2000 + n, day, 2, "A", float(n), 0) for n, day in enumerate(days[::40])]
+    rows += [(3000 + n, day, 3, "A", float(n), 0) for n, day in enumerate(days[:10])]
+    return spark.createDataFrame([*rows, (4000, D(2016, 2, 1), 3, "A", 5.0, 0)], schemas.DAILY_SALES)
+
+
+def test_lags_from_a_date_on_need_only_the_latest_months_before(long_history):
+    kept = series.latest_months(long_history, "2016-01-01")
+    assert {r.store_nbr: r["count"] for r in kept.groupBy("store_nbr").count().collect()} == {1: 136, 2: 16, 3: 11}
+    late = [set(series.add_lag_features(f).where("date >= '2016-01-01'").collect()) for f in (kept, long_history)]
+    assert late[0] == late[1] and len(late[0]) == 108
+
+
+@pytest.mark.parametrize("sent, rows", [(200_000, 39), (1, 587)])
+def test_forecast_state_is_the_same_from_the_latest_months(long_history, monkeypatch, sent, rows):
+    monkeypatch.setattr(series, "DEFAULT_BROADCAST_ROWS", sent)
+    kept = series.latest_months(long_history)
+    assert kept.count() == rows
+    states = [{tuple(map(str, r)) for r in series.series_history(f).collect()} for f in (kept, long_history)]
+    assert states[0] == states[1] and len(states[0]) == 3
+
+
+def test_feature_matrix_takes_lags_over_few_rows_before_its_start(spark, long_history, monkeypatch):
+    lagged, add = [], series.add_lag_features
+    monkeypatch.setattr(series, "add_lag_features", lambda f: lagged.append(f.count()) or add(f))
+    stores = spark.createDataFrame([(1, "c", "s", "A", 1)], schemas.STORE_MASTER)
+    oil = spark.createDataFrame([(D(2013, 1, 1), 40.0)], schemas.OIL_PRICES)
+    holidays = spark.createDataFrame([], schemas.HOLIDAY_EVENTS)
+    fitted = boosting.fit_features(enrich.enrich(long_history, stores, oil, holidays), long_history)
+    matrix = boosting.feature_matrix(long_history, stores, oil, holidays, fitted)
+    # The series of eleven rows has no lag of 14.
+    assert matrix.count() == 107
+    assert lagged == [163]
+
+
 def test_repeated_keys_take_one_shuffle(sales):
     repeated = profile.duplicate_keys(sales)
     assert _shuffles(repeated) == 1
