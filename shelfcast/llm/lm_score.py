@@ -17,7 +17,8 @@ The logarithm of a text's probability is then a sum of weights: one for each
 word, one for each kept context and one for each run of a kept context and a
 token seen there repeatedly.  The weights are a table.  The commonest are sent to
 the workers; documents look up the others by a join, and a bit table of bounded
-size spares most lookups of what the table lacks.
+size spares most lookups of what the table lacks.  Runs and lookups are packed by
+bucket, so that a shuffle writes little more than their hashes.
 
 The result also has the score of the words by smoothed frequency alone, for
 comparison.  Null and empty texts have only an end.
@@ -26,15 +27,20 @@ comparison.  Null and empty texts have only an end.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shelfcast.llm.columns import read_columns
-from shelfcast.llm.shingles import as_bytes, hash_words, text_blocks
-from shelfcast.session import checkpoint_root, work_path
+from shelfcast.llm.columns import read_columns, stored
+from shelfcast.llm.shingles import as_bytes, hash_words, mix, text_blocks
+from shelfcast.session import checkpoint_root
 
 CACHED_WEIGHTS = 1 << 20
 # A context must precede at least so many tokens.
@@ -46,61 +52,59 @@ UNSEEN = 0.1
 
 # Hashes of a text's start and end, and what tells a context's key from that of the same symbols as a run.
 START, END, CONTEXT = 0x8F1BBCDC5A827999, 0xCA62C1D66ED9EBA1, 0x243F6A8885A308D3
-MAX_BITS = 1 << 27
-# Counts are passed on when so many keys are held, in batches of the second size.
-HELD_KEYS, BATCH_ROWS = 3_000_000, 1 << 17
+MAX_BITS, SECOND_PART = 1 << 27, 27
+# Counts are passed on when so many symbols or runs are held, and lookups when so many keys are.
+HELD_RUNS, HELD_KEYS = 3_000_000, 1 << 20
+# Training tokens for each bucket of runs, and buckets that share the runs of one context.
+BUCKET_TOKENS, SPREAD = 1 << 20, 16
+# Weights for each bucket that texts look up.
+BUCKET_WEIGHTS = 1 << 19
 
 
-class Totals:
-    """Counts by 64-bit key, each with further columns that the key determines."""
-
-    def __init__(self) -> None:
-        self.parts: list[tuple[np.ndarray, ...]] = []
-        self.merged = self.held = 0
-
-    def add(self, keys: np.ndarray, *columns: np.ndarray) -> None:
-        found, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        self.parts.append((found, counts, *(c[first] for c in columns)))
-        self.held += len(found)
-        if self.held > 2 * self.merged + 1_000_000:
-            self.merge()
-
-    def merge(self) -> None:
-        keys, counts, *columns = (np.concatenate(x) for x in zip(*self.parts))
-        found, first, of = np.unique(keys, return_index=True, return_inverse=True)
-        self.parts = [(found, np.bincount(of, weights=counts).astype(np.int64), *(c[first] for c in columns))]
-        self.merged = self.held = len(found)
-
-    def take(self) -> tuple[np.ndarray, ...] | None:
-        """All sums so far; the next ones start at zero."""
-        if not self.parts:
-            return None
-        self.merge()
-        out = self.parts[0]
-        self.__init__()
-        return out
-
-
-def _batches(names: Sequence[str], *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(columns[0]), BATCH_ROWS):
-        yield pa.RecordBatch.from_arrays([pa.array(c[at : at + BATCH_ROWS].view(np.int64)) for c in columns], list(names))
+def _summed(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key is first in ``keys``, by ascending key, and how often it occurs or the sum of its ``n``."""
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[: len(keys)])
+    counts = np.diff(np.append(first, len(keys))) if n is None else np.add.reduceat(n[order], first) if len(keys) else n
+    return order[first], counts
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within it, shuffle files go when the job that wrote them ends; every step is stored, so none needs them again."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 class Bits:
-    """A set of keys by their highest bits: holds all that were put in, and some others."""
+    """A set of keys, each marked by two parts of its bits: holds all that were put in, and a few others."""
 
     def __init__(self, keys: DataFrame, n: int):
         self.shift = 64 - min(MAX_BITS, max(64, 16 * n)).bit_length() + 1
+        keys = keys.select(F.explode(F.array("key", F.shiftleft("key", SECOND_PART))).alias("key"))
         place = F.shiftrightunsigned("key", self.shift)
         one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {self.shift}) & 63 as int))")
         rows = keys.groupBy(F.shiftrightunsigned(place, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
         self.words = np.zeros(1 << max(0, 64 - self.shift - 6), np.uint64)
         self.words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
 
-    def holds(self, keys: np.ndarray) -> np.ndarray:
+    def _marked(self, keys: np.ndarray) -> np.ndarray:
         place = keys >> np.uint64(self.shift)
         return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
 
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        held = self._marked(keys)
+        held[held] = self._marked(keys[held] << np.uint64(SECOND_PART))
+        return held
+
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of texts: the range of rows, the symbols of all on end, each symbol's place in its text and its text."""
@@ -117,6 +121,10 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         yield first, end, symbols, np.arange(len(symbols)) - np.repeat(begins, lengths), np.repeat(np.arange(rows), lengths)
 
 
+def _rotated(keys: np.ndarray, k: int) -> np.ndarray:
+    return keys << np.uint64(k) | keys >> np.uint64(64 - k)
+
+
 def run_keys(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
     """For 0 to ``depth``: the key of each symbol together with so many before it.
 
@@ -125,85 +133,134 @@ def run_keys(symbols: np.ndarray, depth: int) -> list[np.ndarray]:
     """
     keys = [symbols]
     for k in range(1, depth + 1):
-        earlier = np.roll(symbols, k)  # keys that reach back over a text's start are not used
-        keys.append(keys[-1] ^ (earlier << np.uint64(k) | earlier >> np.uint64(64 - k)))
+        keys.append(keys[-1] ^ _rotated(np.roll(symbols, k), k))  # keys that reach back over a text's start are not used
     return keys
 
 
-def _rotated(key: str, k: int | str) -> str:
-    return f"(shiftleft({key}, {k}) | shiftrightunsigned({key}, 64 - {k}))"
+def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, held = [], 0
 
+    def passed_on() -> pa.RecordBatch:
+        symbols = np.concatenate(parts)
+        first, n = _summed(symbols)
+        return pa.RecordBatch.from_arrays([pa.array(symbols[first].view(np.int64)), pa.array(n)], ["key", "n"])
 
-def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = Totals()
     for batch in batches:
         for _, _, symbols, _, _ in _texts(batch.column(0)):
-            totals.add(symbols)
-            if totals.held > HELD_KEYS:
-                yield from _batches(["key", "n"], *totals.take())
-    if rest := totals.take():
-        yield from _batches(["key", "n"], *rest)
+            parts.append(symbols)
+            held += len(symbols)
+            if held > HELD_RUNS:
+                yield passed_on()
+                parts, held = [], 0
+    if parts:
+        yield passed_on()
 
 
-def _count_runs(lengths: Sequence[int], frequent, known: int) -> Callable:
-    """Count the tokens after contexts of some lengths whose every part of ``known`` symbols is frequent."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, totals = ["length", "context", "oldest", "token", "n"], {k: Totals() for k in lengths}
+def _packed(length: int, context: np.ndarray, oldest: np.ndarray, token: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Counted runs, one row per bucket.  Runs of a context are together, so that it is written once for all of them.
+
+    The runs of one context go to up to SPREAD buckets, so that a frequent one is not left to a single task.
+    """
+    first, n = _summed(token ^ _rotated(context, 1))
+    context, oldest, token = context[first], oldest[first], token[first]
+    group = mix(context + token % np.uint64(SPREAD))
+    order = np.argsort(group)
+    group, context, oldest, token, n = (x[order] for x in (group, context, oldest, token, n.astype(np.uint32)))
+    starts = np.flatnonzero(np.append(True, np.diff(group) != 0)[: len(group)])
+    follows = np.diff(np.append(starts, len(group))).astype(np.uint32)
+    buckets, edges = np.unique(_bucket(group[starts], n_buckets), return_index=True)
+    by_context, by_run = np.append(edges, len(starts)), np.append(starts[edges], len(group))
+    cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(buckets), length)), pa.array(buckets.astype(np.int64)), cut(context[starts], by_context),
+         cut(oldest[starts], by_context), cut(follows, by_context), cut(token, by_run), cut(n, by_run)],
+        ["length", "bucket", "context", "oldest", "follows", "token", "n"],
+    )
 
-        def passed_on(k: int) -> Iterator[pa.RecordBatch]:
-            if sums := totals[k].take():
-                _, n, context, oldest, token = sums
-                yield from _batches(names, np.full(len(n), k), context, oldest, token, n)
 
+def _count_runs(lengths: Sequence[int], frequent, known: int, n_buckets: int) -> Callable:
+    """Count the tokens after contexts of some lengths whose every part of ``known`` symbols is frequent."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = {k: [] for k in lengths}, dict.fromkeys(lengths, 0)
+        packed = lambda k: _packed(k, *(np.concatenate(x) for x in zip(*parts[k])), n_buckets)
         for batch in batches:
             for _, _, symbols, place, _ in _texts(batch.column(0)):
-                keys = run_keys(symbols, max(lengths))
+                keys = run_keys(symbols, max(lengths) - 1)
                 fits = frequent.value.holds(keys[known - 1])
                 for k in lengths:
                     at = np.flatnonzero(place >= k)
                     for j in range(1, k - known + 2):
                         at = at[fits[at - j]]
-                    totals[k].add(keys[k][at], keys[k - 1][at - 1], symbols[at - k], symbols[at])
-                    if totals[k].held > HELD_KEYS // len(lengths):
-                        yield from passed_on(k)
+                    parts[k].append((keys[k - 1][at - 1], symbols[at - k], symbols[at]))
+                    held[k] += len(at)
+                    if held[k] > HELD_RUNS // len(lengths):
+                        yield packed(k)
+                        parts[k], held[k] = [], 0
         for k in lengths:
-            yield from passed_on(k)
+            if held[k]:
+                yield packed(k)
 
     return count
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    path = work_path(rows.sparkSession, "suffix-tree")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _add_up(packed: pa.Table) -> pa.Table:
+    """The runs of one bucket that occur repeatedly."""
+    values = lambda name, kind: np.frombuffer(b"".join(packed[name].to_pylist()), kind)
+    follows, token = values("follows", np.uint32), values("token", np.uint64)
+    context, oldest = (np.repeat(values(name, np.uint64), follows) for name in ("context", "oldest"))
+    run = token ^ _rotated(context, 1)
+    first, n = _summed(run, values("n", np.uint32).astype(np.int64))
+    first, n = first[n > 1], n[n > 1]
+    length = packed["length"][0].as_py()
+    shorter = run[first] ^ _rotated(oldest[first], length)
+    return pa.table(
+        [np.full(len(n), length), *(x.view(np.int64) for x in (context[first], run[first], shorter)), n],
+        ["length", "context", "run", "shorter", "n"],
+    )
 
 
-def _count_contexts(training: DataFrame, lengths: Sequence[int], shorter: DataFrame, known: int) -> DataFrame:
+def _count_contexts(training: DataFrame, lengths: Sequence[int], shorter: DataFrame, known: int, n_buckets: int) -> DataFrame:
     """Runs that occur repeatedly: ``length``, ``context``, ``run``, the run without its first symbol and ``n``."""
     frequent = shorter.where(F.col("n") >= LEAST_COUNT).select("key")
     sent = training.sparkSession.sparkContext.broadcast(Bits(frequent, frequent.count()))
-    rows = training.mapInArrow(
-        _count_runs(lengths, sent, known), "length long, context long, oldest long, token long, n long"
-    ).groupBy("length", "context", "oldest", "token").agg(F.sum("n").alias("n")).where("n > 1")
-    rows = rows.withColumn("run", F.expr(f"token ^ {_rotated('context', 1)}"))
-    return _stored(rows.select(
-        "length", "context", "run", F.expr(f"run ^ {_rotated('oldest', 'cast(length as int)')}").alias("shorter"), "n"
-    ))
-
-
-def _test_contexts(runs: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Per run: ``key``, ``n``, its probability ``p`` and, if its context is kept, ``context``, ``total``, ``kinds`` and ``gain``."""
-    runs = runs.join(shorter.select(F.col("key").alias("shorter"), "p"), "shorter").select("context", "run", "n", "p")
-    totals = shorter.where(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("context"), F.col("n").alias("total"))
-    runs = _stored(runs.join(totals, "context"))
+    return stored(training.mapInArrow(
+        _count_runs(lengths, sent, known, n_buckets),
+        "length long, bucket long, context binary, oldest binary, follows binary, token binary, n binary",
+    ).groupBy("length", "bucket").applyInArrow(_add_up, "length long, context long, run long, shorter long, n long"))
+
+
+def _weigh(rows: pa.Table) -> pa.Table:
+    """Decide which contexts of a bucket are kept.  Rows without ``p`` have the totals of contexts."""
+    context, key, n = (rows[name].to_numpy() for name in ("context", "key", "n"))
+    p = rows["p"].to_numpy()
+    frequent = np.flatnonzero(np.isnan(p))
+    frequent = frequent[np.argsort(context[frequent])]
+    contexts, total = context[frequent], n[frequent]
+    runs = np.flatnonzero(~np.isnan(p) & np.isin(context, contexts))
+    of, key, n, p = np.searchsorted(contexts, context[runs]), key[runs], n[runs], p[runs]
+    add = lambda values: np.bincount(of, weights=values, minlength=len(contexts))
     # All tokens but the first of each kind are in the repeated runs.
-    kinds = runs.groupBy("context").agg((F.first("total") - F.sum(F.col("n") - 1)).alias("kinds"))
-    gain = F.sum(F.expr("n * ln(((n - 1) / p + kinds) / total)")) + F.expr("(first(kinds) - count(*)) * ln(first(kinds) / first(total))")
-    kept = runs.join(kinds, "context").groupBy("context").agg(F.first("kinds").alias("kinds"), gain.alias("gain"))
-    kept = kept.where(F.col("gain") >= LEAST_GAIN).select("context", "kinds")
-    return _stored(runs.join(kept, "context", "left").select(
-        F.col("run").alias("key"), "n", F.expr("coalesce((n - 1 + kinds * p) / total, p)").alias("p"),
-        "context", "total", "kinds", F.expr("log10(1 + (n - 1) / (kinds * p))").alias("weight"),
+    kinds = total - add(n - 1)
+    gain = add(n * np.log(((n - 1) / p + kinds[of]) / total[of])) + (kinds - add(np.ones(len(n)))) * np.log(kinds / total)
+    kept = gain >= LEAST_GAIN
+    weight = np.where(kept[of], np.log10(1 + (n - 1) / (kinds[of] * p)), np.nan)
+    p = np.where(kept[of], (n - 1 + kinds[of] * p) / total[of], p)
+    own = pa.nulls(int(kept.sum()), pa.float64())
+    return pa.table({
+        "key": np.concatenate([key, contexts[kept] ^ np.uint64(CONTEXT).view(np.int64)]),
+        "n": np.concatenate([n, total[kept]]),
+        "p": pa.chunked_array([pa.array(p), own]),
+        "weight": pa.array(np.concatenate([weight, np.log10(kinds[kept] / total[kept])]), from_pandas=True),
+    })
+
+
+def _test_contexts(runs: DataFrame, shorter: DataFrame, n_buckets: int) -> DataFrame:
+    """``key``, ``n`` and ``weight`` of kept contexts and of runs; runs also have their probability ``p``, and a weight only in a kept context."""
+    rows = runs.join(shorter.select(F.col("key").alias("shorter"), "p"), "shorter").select("context", F.col("run").alias("key"), "n", "p")
+    totals = shorter.where(F.col("n") >= LEAST_COUNT).select(F.col("key").alias("context"), "key", "n", F.lit(None).cast("double").alias("p"))
+    bucket = F.pmod(F.xxhash64("context"), F.lit(n_buckets))
+    return stored(rows.unionByName(totals).groupBy(bucket).applyInArrow(
+        _weigh, "key long, n long, p double, weight double"
     ))
 
 
@@ -213,7 +270,7 @@ def learn_weights(training: DataFrame, depth: int) -> tuple[DataFrame, int, floa
     ``training`` has one column of texts.  A word's weight is what it adds to an
     unseen word's; a context's and a run's, what they add to the words'.
     """
-    symbols = _stored(training.mapInArrow(_count_symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    symbols = stored(training.mapInArrow(_count_symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     start = int(np.uint64(START).view(np.int64))
     tokens, distinct = symbols.where(F.col("key") != start).agg(F.sum("n"), F.count("*")).first()
     tokens = tokens or 0
@@ -222,27 +279,49 @@ def learn_weights(training: DataFrame, depth: int) -> tuple[DataFrame, int, floa
     weights = symbols.where(F.col("key") != start).select(
         "key", "n", F.lit(True).alias("word"), F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("weight")
     )
-    # Contexts of one symbol are counted first: the frequent pairs tell which longer ones can be frequent.
-    for known, lengths in ((1, [1]), (2, list(range(2, depth + 1)))):
+    n_buckets = 1 + tokens // BUCKET_TOKENS
+    # Shorter contexts are counted first: the frequent ones tell which longer ones can be frequent.
+    for known, lengths in ((1, [1]), (2, [2]), (3, list(range(3, depth + 1)))):
         if not tokens or not lengths or lengths[0] > depth:
             continue
-        counted = _count_contexts(training, lengths, level, known)
+        counted = _count_contexts(training, lengths, level, known, n_buckets)
         for length in lengths:
-            level = _test_contexts(counted.where(F.col("length") == length), level)
-            kept = level.where("kinds is not null")
-            tag = F.lit(int(np.uint64(CONTEXT).view(np.int64)))
-            contexts = kept.select("context", "total", "kinds").distinct()
-            weights = weights.unionByName(kept.select("key", "n", F.lit(False).alias("word"), "weight")).unionByName(contexts.select(
-                F.col("context").bitwiseXOR(tag).alias("key"), F.col("total").alias("n"), F.lit(False).alias("word"),
-                F.expr("log10(kinds / total)").alias("weight"),
-            ))
-    return _stored(weights), tokens, float(np.log10(UNSEEN / floor))
-
-
-def _score_texts(model, depth: int) -> Callable:
-    """Per text: tokens, those with a cached weight, sums of cached weights, and the keys that are still to be looked up."""
+            tested = _test_contexts(counted.where(F.col("length") == length), level, n_buckets)
+            weights = weights.unionByName(tested.where("weight is not null").select("key", "n", F.lit(False).alias("word"), "weight"))
+            level = tested.where("p is not null")
+    return weights, tokens, float(np.log10(UNSEEN / floor))
+
+
+def _bucket(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
+
+
+def _ask(keys: np.ndarray, rows: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """The keys to look up, one row per bucket: each distinct one once, with the texts that have it."""
+    order = np.argsort(keys)
+    keys, base = keys[order], rows.min()
+    texts = (rows[order] - base).astype(np.uint32)
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    times = np.diff(np.append(starts, len(keys))).astype(np.uint32)
+    buckets, edges = np.unique(_bucket(keys[starts], n_buckets), return_index=True)
+    by_key, by_text = np.append(edges, len(starts)), np.append(starts[edges], len(keys))
+    cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+    return pa.RecordBatch.from_pydict({
+        "bucket": buckets.astype(np.int64), "row": np.full(len(buckets), base),
+        "keys": cut(keys[starts], by_key), "times": cut(times, by_key), "texts": cut(texts, by_text),
+    })
+
+
+def _score_texts(model, depth: int, n_buckets: int, schema: pa.Schema) -> Callable:
+    """Per text: its number, tokens, those with a cached weight and sums of cached weights.  Further rows ask for other weights."""
+    def complete(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [rows.column(f.name) if f.name in rows.schema.names else pa.nulls(rows.num_rows, f.type) for f in schema], schema=schema
+        )
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, cached, weight, word = model.value
+        number, asking, held = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for first, end, symbols, place, text in _texts(batch.column(1)):
                 rows, keys = end - first, run_keys(symbols, depth)
@@ -257,22 +336,62 @@ def _score_texts(model, depth: int) -> Callable:
                 asked, of = np.concatenate(asked), np.concatenate(of)
                 there = bits.holds(asked)
                 asked, of = asked[there], of[there]
+                order = np.argsort(asked)  # neighbours are found faster
+                asked, of = asked[order], of[order]
                 found = np.minimum(np.searchsorted(cached, asked), max(len(cached) - 1, 0))
                 known = cached[found] == asked if len(cached) else np.zeros(len(asked), bool)
                 found, whose = found[known], of[known]
                 add = lambda values: np.bincount(whose, weights=values, minlength=rows)
-                order = np.argsort(of[~known], kind="stable")
-                cuts = np.searchsorted(of[~known][order], np.arange(rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, rows), pa.array(np.bincount(text[place > 0], minlength=rows)),
-                     pa.array(add(word[found]).astype(np.int64)), pa.array(add(weight[found] * word[found])), pa.array(add(weight[found])),
-                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(asked[~known][order].view(np.int64)))],
-                    ["id", "n_tokens", "n_known", "base_score", "score", "rare"],
-                )
+                numbers = number + np.arange(rows)
+                yield complete(pa.RecordBatch.from_pydict({
+                    "bucket": numbers % n_buckets, "row": numbers, "id": batch.column(0).slice(first, rows),
+                    "n_tokens": np.bincount(text[place > 0], minlength=rows), "n_known": add(word[found]).astype(np.int64),
+                    "base_score": add(weight[found] * word[found]), "score": add(weight[found]),
+                }))
+                asking.append((asked[~known], number + of[~known]))
+                number, held = number + rows, held + len(asking[-1][0])
+                if held > HELD_KEYS:
+                    yield complete(_ask(*map(np.concatenate, zip(*asking)), n_buckets))
+                    asking, held = [], 0
+        if held:
+            yield complete(_ask(*map(np.concatenate, zip(*asking)), n_buckets))
 
     return score
 
 
+def _look_up(asked: pa.Table, weights: pa.Table) -> pa.Table:
+    """The rows of texts as they are, and what the weights of one bucket add to texts."""
+    names = ["row", "id", "n_tokens", "n_known", "base_score", "score"]
+    out = [asked.filter(pc.is_null(asked["keys"])).select(names)]
+    key, weight, word = (weights[name].to_numpy() for name in ("key", "weight", "word"))
+    order = np.argsort(key.view(np.uint64))
+    key, weight, word = key.view(np.uint64)[order], weight[order], word[order]
+    for question in asked.filter(pc.is_valid(asked["keys"])).select(["row", "keys", "times", "texts"]).to_pylist() if len(key) else []:
+        keys, times, texts = (np.frombuffer(question[name], kind) for name, kind in (("keys", np.uint64), ("times", np.uint32), ("texts", np.uint32)))
+        at = np.minimum(np.searchsorted(key, keys), len(key) - 1)
+        there = np.repeat(key[at] == keys, times)
+        at, texts = np.repeat(at, times)[there], texts[there]
+        n = np.bincount(texts)
+        some = np.flatnonzero(n)
+        add = lambda values: np.bincount(texts, weights=values)[some]
+        out.append(pa.table([
+            question["row"] + some, pa.nulls(len(some), out[0]["id"].type), np.zeros(len(some), np.int64),
+            add(word[at]).astype(np.int64), add(weight[at] * word[at]), add(weight[at]),
+        ], names))
+    return pa.concat_tables([t.cast(out[0].schema) for t in out])
+
+
+def _least_cached(weights: DataFrame, size: Column) -> int:
+    """The least ``size`` for which all weights of that size or more are at most CACHED_WEIGHTS."""
+    held, least = 0, 1 << 20
+    for row in sorted(weights.groupBy(size.alias("size")).agg(F.count("*").alias("weights")).collect(), reverse=True):
+        held += row["weights"]
+        if held > CACHED_WEIGHTS:
+            break
+        least = row["size"]
+    return least
+
+
 def score_texts(
     docs: DataFrame, trains: Column, depth: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -285,30 +404,32 @@ def score_texts(
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), trains.alias("trains"))
-    weights, tokens, unseen = learn_weights(docs.where("trains").select("text"), depth)
-    cached = weights.orderBy(F.desc("n"), "key").limit(CACHED_WEIGHTS).toArrow()
-    keys = cached["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    model = docs.sparkSession.sparkContext.broadcast((
-        Bits(weights, weights.count()), keys[order], cached["weight"].to_numpy()[order], cached["word"].to_numpy()[order]
-    ))
+    with _shuffles_removed(docs.sparkSession):
+        weights, tokens, unseen = learn_weights(docs.where("trains").select("text"), depth)
+        size = F.floor(16 * F.log2("n"))
+        least = _least_cached(weights, size)
+        cached = weights.where(size >= least).toArrow()
+        keys = cached["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        n_weights = weights.count()
+        model = docs.sparkSession.sparkContext.broadcast((
+            Bits(weights, n_weights), keys[order], cached["weight"].to_numpy()[order], cached["word"].to_numpy()[order]
+        ))
+    n_buckets = 1 + n_weights // BUCKET_WEIGHTS
     kind = docs.schema["id"].dataType.simpleString()
-    scored = docs.select("id", "text").mapInArrow(
-        _score_texts(model, depth), f"id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-
-    looked_up = scored.select("row", F.explode("rare").alias("key")).join(weights, "key").groupBy("row").agg(
-        F.count_if("word").alias("more_known"),
-        F.sum(F.when(F.col("word"), F.col("weight")).otherwise(0.0)).alias("more_base"),
-        F.sum("weight").alias("more"),
-    )
-    total = lambda own, more: F.col("n_tokens") * unseen + F.col(own) + F.coalesce(more, F.lit(0.0))
-    return scored.join(looked_up, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        total("base_score", "more_base").alias("base_score"), total("score", "more").alias("score"),
+    sums = f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double"
+    asked = f"bucket long, {sums}, keys binary, times binary, texts binary"
+    schema = to_arrow_schema(StructType.fromDDL(asked))
+    scored = docs.select("id", "text").mapInArrow(_score_texts(model, depth, n_buckets, schema), asked)
+    others = weights.where(size < least).select(
+        F.expr(f"shiftrightunsigned(shiftrightunsigned(key, 32) * {n_buckets}L, 32)").alias("bucket"), "key", "weight", "word"
     )
+    found = scored.groupBy("bucket").cogroup(others.groupBy("bucket")).applyInArrow(_look_up, sums)
+    total = lambda name: F.sum("n_tokens") * unseen + F.sum(name)
+    return found.groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias(id_col), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), total("base_score").alias("base_score"), total("score").alias("score"),
+    ).drop("row")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

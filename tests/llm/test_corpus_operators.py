@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,6 +240,36 @@ def test_sequences_of_rare_words_are_learned(spark, monkeypatch):
         assert (r["n_known"], r["base_score"], r["score"]) == pytest.approx((same["n_known"], same["base_score"], same["score"]))
 
 
+def test_packed_runs_are_small_and_add_up():
+    rng = np.random.default_rng(5)
+    words = rng.integers(0, 1 << 63, 20_000).astype(np.uint64)
+    tokens = [words[rng.integers(0, len(words), 100_000)] for _ in range(2)]
+    contexts = [words[rng.integers(0, 50, 100_000)] for _ in range(2)]
+    packed = [lm_score._packed(1, c, c, t, 3) for c, t in zip(contexts, tokens)]
+    expected = Counter(zip(np.concatenate(contexts).tolist(), np.concatenate(tokens).tolist()))
+    rows = pa.Table.from_batches(packed)
+    # A run takes its token's hash, its count and little else; a row with all hashes takes over 20 bytes.
+    written = sum(len(v) for name in ("context", "oldest", "follows", "token", "n") for v in rows[name].to_pylist())
+    assert written < 13 * sum(len(set(zip(c.tolist(), t.tolist()))) for c, t in zip(contexts, tokens))
+    found = [r for b in range(3) for r in lm_score._add_up(rows.filter(pc.equal(rows["bucket"], b))).to_pylist()]
+    assert {(r["context"], r["shorter"]): r["n"] for r in found} == {run: n for run, n in expected.items() if n > 1}
+
+
+def test_word_frequency_score_matches_its_formula(spark, monkeypatch):
+    rng = random.Random(9)
+    # Made-up words; most are looked up, as few weights are sent along.
+    made = [" ".join(f"W{int(rng.paretovariate(0.6)) % 3000}" for _ in range(rng.randrange(40))) for _ in range(120)] + [None, ""]
+    monkeypatch.setattr(lm_score, "CACHED_WEIGHTS", 5)
+    got = {r["doc_id"]: r for r in lm_score.score_texts(frame(spark, made), F.col("doc_id") % 5 != 0).collect()}
+    tokens = [[*(t or "").lower().split(), None] for t in made]
+    counts = Counter(t for i, text in enumerate(tokens) if i % 5 for t in text)
+    total = sum(counts.values())
+    for i, text in enumerate(tokens):
+        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in text)
+        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(text), sum(t in counts for t in text), total)
+        assert got[i]["base_score"] == pytest.approx(base)
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = random.Random(3)
     # Made-up insults: one that the lexicon has and one that labels must teach.
