@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -255,6 +256,21 @@ def test_packed_runs_are_small_and_add_up():
     assert {(r["context"], r["shorter"]): r["n"] for r in found} == {run: n for run, n in expected.items() if n > 1}
 
 
+def test_counted_runs_are_removed_and_lookups_stay_small(spark):
+    rng = random.Random(12)
+    made = [" ".join(rng.choices(LETTERS, k=60)) for _ in range(100)]
+    root = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = set(os.listdir(root))
+    table, _, _ = lm_score.learn_weights(frame(spark, made).select("text"), 3)
+    left = [spark.read.parquet(os.path.join(root, name)).columns for name in set(os.listdir(root)) - before]
+    assert left and not any("run" in columns for columns in left)
+    assert table.count() > len(LETTERS)
+    keys = np.random.default_rng(3).integers(0, 1 << 63, 200_000).astype(np.uint64)
+    asked = lm_score._ask(keys, np.arange(len(keys)) % 5000, 0, 4)
+    written = sum(len(pa.compress(v, "lz4", asbytes=True)) for name in ("keys", "times", "texts") for v in asked[name].to_pylist())
+    assert written < 10 * len(keys)
+
+
 def test_word_frequency_score_matches_its_formula(spark, monkeypatch):
     rng = random.Random(9)
     # Made-up words; most are looked up, as few weights are sent along.
